@@ -13,7 +13,7 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
-OUTPUT_DIR_CONF = "ridgeline.output.dir"
+OUTPUT_DIR_CONF = "spark.ridgeline.output.dir"
 
 
 def shared_dir(spark: SparkSession) -> str | None:
@@ -37,7 +37,7 @@ def enable_checkpoints(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``ridgeline.output.dir``, else the shared checkpoint
+    """Root folder for job outputs: ``spark.ridgeline.output.dir``, else the shared checkpoint
     folder, else the SQL warehouse folder."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark)
     if not root:

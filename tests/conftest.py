@@ -49,7 +49,7 @@ def spark(scratch) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("ridgeline.output.dir", os.path.join(scratch, "out"))
+        .config("spark.ridgeline.output.dir", os.path.join(scratch, "out"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
