@@ -77,6 +77,8 @@ def run_concurrently(tasks: Iterable[Callable[[], T]], parallelism: int = 4) ->
     tasks = list(tasks)
     if parallelism <= 1 or len(tasks) <= 1:
         return [task() for task in tasks]
+    session = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(session) if session else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
-        futures = [pool.submit(inheritable_thread_target(task)) for task in tasks]
+        futures = [pool.submit(wrap(task)) for task in tasks]
         return [f.result() for f in futures]
