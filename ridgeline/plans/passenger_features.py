@@ -294,3 +294,44 @@ SELECT CAST(COUNT(*) AS BIGINT) AS rows,
 FROM ranked"""
 
 PASSENGER_CSV_ROUND_TRIP_SQL = "SELECT * FROM passengers"
+
+
+def _one_hot_block_sql(feature: str) -> str:
+    """k - 1 slots for a feature with k indexed values: 1.0 at the row's index."""
+    return (
+        f"list_transform(range(k.{feature} - 1), "
+        f"lambda s: CASE WHEN i_{feature}.index = s THEN 1.0 ELSE 0.0 END)"
+    )
+
+
+SURVIVAL_FEATURE_VECTORS_SQL = f"""
+WITH idx AS ({CATEGORY_INDEX_SQL}),
+k AS (
+  SELECT {", ".join(f"COUNT(*) FILTER (WHERE feature = '{c}') AS {c}" for c in CATEGORICAL)}
+  FROM idx
+),
+derived AS (
+  SELECT PassengerId, Survived, CAST(Pclass AS VARCHAR) AS Pclass, Sex,
+    CASE WHEN Cabin IS NULL THEN 'NO' ELSE 'YES' END AS Cabin, {TITLE_SQL} AS Title,
+    CAST(Pclass AS VARCHAR) || Sex AS PclassSex, {AGE_BAND_SQL} AS IsChild,
+    CAST(Age AS DOUBLE) AS Age, CAST(SibSp AS DOUBLE) AS SibSp, CAST(Parch AS DOUBLE) AS Parch,
+    CAST(COALESCE(Fare, (SELECT AVG(Fare) FROM passengers_scoring)) AS DOUBLE) AS Fare,
+    CAST(SibSp + Parch AS DOUBLE) AS FamilySize
+  FROM passengers
+  WHERE Age IS NOT NULL AND Sex IS NOT NULL
+)
+SELECT d.PassengerId,
+  CAST({" || ".join(_one_hot_block_sql(c) for c in CATEGORICAL)}
+    || [d.Age, d.SibSp, d.Parch, d.Fare, d.FamilySize] AS DOUBLE[]) AS features,
+  d.Survived
+FROM derived d CROSS JOIN k
+{chr(10).join(f"JOIN idx i_{c} ON i_{c}.feature = '{c}' AND i_{c}.value = d.{c}" for c in CATEGORICAL)}"""
+
+VECTOR_CATEGORY_SLOTS_SQL = f"""
+WITH cells AS (
+  SELECT generate_subscripts(features, 1) - 1 AS slot, unnest(features) AS value
+  FROM ({SURVIVAL_FEATURE_VECTORS_SQL})
+)
+SELECT CAST(slot AS INTEGER) AS slot, CAST(COUNT(DISTINCT value) AS BIGINT) AS distinct_values,
+  COUNT(DISTINCT value) <= 10 AS categorical
+FROM cells GROUP BY slot"""

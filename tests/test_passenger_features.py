@@ -20,6 +20,8 @@ CASES = [
     (p.age_bands, p.AGE_BANDS_SQL),
     (p.passenger_rule_features, p.PASSENGER_RULE_FEATURES_SQL),
     (p.category_index, p.CATEGORY_INDEX_SQL),
+    (p.survival_feature_vectors, p.SURVIVAL_FEATURE_VECTORS_SQL),
+    (p.vector_category_slots, p.VECTOR_CATEGORY_SLOTS_SQL),
     (p.passenger_profile, p.PASSENGER_PROFILE_SQL),
     (p.survival_rate_by_title, p.SURVIVAL_RATE_BY_TITLE_SQL),
     (p.survival_rate_by_class_sex, p.SURVIVAL_RATE_BY_CLASS_SEX_SQL),
