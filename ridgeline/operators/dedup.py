@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], version_col: str) -> DataFrame:
+def latest_per_key(
+    df: DataFrame,
+    keys: list[str],
+    version_col: str,
+    cluster_by: list[str] | None = None,
+) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version_col``, columns unchanged.
 
-    Written as ``row_number() = 1`` over a window so that Spark inserts a partial
-    per-partition group limit before the shuffle: re-sends that sit in the same input
-    partition are dropped map-side, and only the survivors are shuffled on ``keys``.
-    Rows equal in ``keys`` and ``version_col`` are expected to be identical copies, so
-    which of them survives does not matter. Columns that a caller drops afterwards are
-    pruned before the shuffle.
+    Written as ``row_number() = 1`` over a window, which Spark runs as a sort and a
+    per-group limit after one shuffle. Rows equal in ``keys`` and ``version_col`` are
+    expected to be identical copies, so which of them survives does not matter.
+
+    Without ``cluster_by`` the shuffle is on ``keys``, and Spark adds a partial group limit
+    before it so that re-sends sitting in one input partition are dropped map-side.
+    ``cluster_by`` (a subset of ``keys``) shuffles on those columns instead: every later
+    grouping or window whose keys include them then reuses this partitioning rather than
+    shuffling again. Use it only where no single value of ``cluster_by`` holds an
+    unbounded share of the rows.
     """
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     order = Window.partitionBy(*keys).orderBy(F.col(version_col).desc())
     rank_col = "__version_rank"
     return (

@@ -111,8 +111,13 @@ def scoring_features_of(score: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def latest_rows(df: DataFrame) -> DataFrame:
-    """The current row of each station-hour: the latest delivery wins."""
-    return latest_per_key(df, STATION_HOUR, "loaded_at")
+    """The current row of each station-hour: the latest delivery wins.
+
+    The feed is clustered by station: a station has at most one row per hour of the feed's
+    fixed time span (plus re-sends), so no station can grow into a hot key, unlike a
+    bike-share system. Per-station aggregates downstream then need no further shuffle.
+    """
+    return latest_per_key(df, STATION_HOUR, "loaded_at", cluster_by=["station_id"])
 
 
 def forecastable_split(
