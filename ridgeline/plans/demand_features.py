@@ -120,15 +120,10 @@ def latest_rows(df: DataFrame) -> DataFrame:
     return latest_per_key(df, STATION_HOUR, "loaded_at", cluster_by=["station_id"])
 
 
-def forecastable_split(
-    latest_score: DataFrame, totals: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split current scoring rows into those the forecast can score and a quarantine.
-
-    The quarantine lists each rejected station-hour once with its reason: ``season``
-    when the season is NULL or absent from training, else ``missing_input`` when a
-    weather input is NULL.
-    """
+def classified_rows(latest_score: DataFrame, totals: DataFrame) -> DataFrame:
+    """Scoring features of current scoring rows plus ``reason``, NULL when the forecast
+    can score the row: ``season`` when the season is NULL or absent from training, else
+    ``missing_input`` when a weather input is NULL."""
     marked = totals.withColumn("__known_season", F.lit(True))
     looked_up = attach_lookup(latest_score, marked, "season", "left")
     reason = (
@@ -138,11 +133,20 @@ def forecastable_split(
             F.lit("missing_input"),
         )
     )
-    classified = looked_up.withColumn("reason", reason)
+    classified = looked_up.withColumn("reason", reason).drop("__known_season")
+    features = with_demand_flags(with_corrected_flags(with_calendar(classified)))
+    return features.select(*SCORING_FEATURE_COLUMNS, "reason")
+
+
+def forecastable_split(
+    latest_score: DataFrame, totals: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split current scoring rows into those the forecast can score and a quarantine that
+    lists each rejected station-hour once with its reason (see :func:`classified_rows`)."""
+    classified = classified_rows(latest_score, totals)
     quarantine = classified.filter(_c("reason").isNotNull()).select(*ROW_ID, "reason")
-    usable = classified.filter(_c("reason").isNull()).drop("reason", "__known_season")
-    features = with_demand_flags(with_corrected_flags(with_calendar(usable)))
-    return features.select(*SCORING_FEATURE_COLUMNS), quarantine
+    usable = classified.filter(_c("reason").isNull()).drop("reason")
+    return usable, quarantine
 
 
 # ---------------------------------------------------------------------------- queries
