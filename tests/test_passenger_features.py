@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pandas as pd
@@ -118,6 +119,21 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
         write_single_csv(df, path)
 
 
+def test_sorted_single_csv_is_one_ordered_file(spark, scratch):
+    # Made-up keys spread over many partitions in no order, with repeated keys.
+    rows = [((i * 7919) % 1000, f"v{i}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(16)
+    path = os.path.join(scratch, "sorted")
+    write_single_csv(df, path, sort_by=["k", "v"])
+    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(path, parts[0]), newline="") as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == ["k", "v"]
+    got = [(int(k), v) for k, v in lines[1:]]
+    assert got == sorted(rows)
+
+
 def test_auc_exact_by_pairs(spark, sf001):
     """Compare the evaluator with a direct count over all pairs on a small table."""
     got = p.auc_evaluation(spark, sf001).first()
