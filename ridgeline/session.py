@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,24 +26,38 @@ def shared_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> str | None:
-    """Point the context's reliable checkpoints at the shared folder, when one is named.
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether driver and tasks share one process, and so one file system."""
+    return re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master) is not None
 
-    Long iterative fits (boosting) cut their lineage there every few iterations, so a lost
-    executor costs a few iterations rather than the whole fit.
+
+def _own_folder(spark: SparkSession, use: str) -> str:
+    """A fresh local folder, for sessions that run in one process and name no shared one."""
+    if not is_single_machine(spark):
+        raise ValueError(
+            f"{use} need a folder that all executors share: set spark.checkpoint.dir"
+        )
+    return tempfile.mkdtemp(prefix="ridgeline-")
+
+
+def enable_checkpoints(spark: SparkSession) -> str:
+    """Point the context's reliable checkpoints at the shared folder and return its path.
+
+    Jobs cut their lineage there, so a lost executor costs the work since the last
+    checkpoint. A cluster session without a shared folder fails at once; a session within
+    one process takes a folder of its own.
     """
-    path = shared_dir(spark)
-    if path and not spark.sparkContext.getCheckpointDir():
+    path = shared_dir(spark) or _own_folder(spark, "checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs: ``spark.ridgeline.output.dir``, else the shared checkpoint
-    folder, else the SQL warehouse folder."""
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    folder. Without either, a cluster session fails and a session within one process writes
+    to its own checkpoint folder."""
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or enable_checkpoints(spark)
     return root.rstrip("/")
 
 
