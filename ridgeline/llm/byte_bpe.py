@@ -9,8 +9,10 @@ rows without a pair left are done. Pairs are looked up in a hash table held in t
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,8 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 NO_PAIR = np.int32(2**31 - 1)
 BUCKETS = (4, 8, 12, 16, 24, 32, 64, 128, 256)
-PIECES_KEPT = 500_000
-CHARS_AT_ONCE = 2_000_000
+PIECES_KEPT, CHARS_KEPT = 400_000, 10_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 class PairTable:
@@ -94,6 +96,7 @@ class Encoder:
                     pairs[left, right] = rank
         self.pairs = PairTable(pairs, len(self.tokens))
         self.known: dict[str, bytes] = {}
+        self.chars_kept = 0
         self.split = regex.compile(SPLIT).findall
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -105,9 +108,12 @@ class Encoder:
                 chars += len(texts[stop])
                 stop += 1
             split = [self.split(text) for text in texts[start:stop]]
-            if len(self.known) > PIECES_KEPT:
+            if len(self.known) > PIECES_KEPT or self.chars_kept > CHARS_KEPT:
                 self.known.clear()
-            self._learn(set(chain.from_iterable(split)).difference(self.known))
+                self.chars_kept = 0
+            new = set(chain.from_iterable(split)).difference(self.known)
+            self.known.update(self._encode_pieces(new))
+            self.chars_kept += sum(map(len, new))
             out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
             start = stop
         return out
@@ -115,22 +121,24 @@ class Encoder:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        ids: dict[str, bytes] = {}
         buckets: dict[int, list[tuple[str, bytes]]] = {width: [] for width in BUCKETS}
         for piece in pieces:
             raw = piece.encode("utf-8")
             rank = self.ranks.get(raw)
             if rank is not None:
-                self.known[piece] = rank.to_bytes(4, "little")
+                ids[piece] = rank.to_bytes(4, "little")
             elif len(raw) > BUCKETS[-1]:
-                self.known[piece] = np.array(self._merge_long(raw), dtype="<u4").tobytes()
+                ids[piece] = np.array(self._merge_long(raw), dtype="<u4").tobytes()
             else:
-                buckets[next(w for w in BUCKETS if len(raw) <= w)].append((piece, raw))
+                buckets[BUCKETS[bisect_left(BUCKETS, len(raw))]].append((piece, raw))
         for width, bucket in buckets.items():
             rows = max(1, 2_000_000 // width)
             for k in range(0, len(bucket), rows):
                 part = bucket[k : k + rows]
-                self.known.update(zip((p for p, _ in part), self._merge([r for _, r in part], width)))
+                ids.update(zip((p for p, _ in part), self._merge([r for _, r in part], width)))
+        return ids
 
     def _merge(self, raws: list[bytes], width: int) -> list[bytes]:
         """Merge the pieces of one bucket; each round shortens every unfinished one by an id.
@@ -239,15 +247,39 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     return encoded.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
+def count_tokens(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
+    """Add ``n_tokens``, the number of ids that :func:`encode_texts` gives a row."""
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([len(i) // 4 for i in encoder(vocabulary).encode(texts.tolist())], dtype="int64")
+
+    return docs.withColumn("n_tokens", count(F.coalesce(text, F.lit(""))))
+
+
 def document_tokens(
     spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None
 ) -> DataFrame:
-    """Encode and decode every document; return token counts and digests of both results."""
+    """Encode every document and decode its ids; return token counts and digests of both.
+
+    The digests are taken next to the encoder, so neither ids nor texts leave the task.
+    """
     vocabulary = read_vocabulary(vocabulary_path)
-    texts = documents(spark, tables_dir).select("doc_id", "text")
-    return decode_ids(encode_texts(texts, vocabulary), vocabulary).select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe = encoder(vocabulary)
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start : start + 256]
+                ids = bpe.encode(part["text"].tolist())
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].to_numpy(),
+                    "n_tokens": [len(i) // 4 for i in ids],
+                    "ids_sha256": [hashlib.sha256(i).hexdigest() for i in ids],
+                    "decoded_sha256": [hashlib.sha256(bpe.decode(i)).hexdigest() for i in ids],
+                })
+
+    return documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.llm.byte_bpe import encode_texts, read_vocabulary
+from ridgeline.llm.byte_bpe import count_tokens, read_vocabulary
 from ridgeline.llm.texts import documents
 
 LENGTHS_IN_BLOCK = 1024
@@ -74,7 +74,4 @@ def token_length_histogram(
 ) -> DataFrame:
     """Histogram of all documents by their length in tokens; NULL and empty texts have none."""
     texts = documents(spark, tables_dir).select("text")
-    encoded = encode_texts(texts, read_vocabulary(vocabulary_path))
-    return length_histogram(
-        encoded.select((F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
-    )
+    return length_histogram(count_tokens(texts, read_vocabulary(vocabulary_path)))
