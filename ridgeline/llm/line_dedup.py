@@ -92,8 +92,9 @@ def smallest_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[p
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Runs of lines (doc_id, from_line, to_line) of ``min_words`` words or more that already
     occurred in an earlier document or further up; runs may overlap."""
-    lines = docs.select("doc_id", F.posexplode(_numbered_lines(F.col("text"))).alias("at", "x")).select(
-        "doc_id", F.col("at").cast("long").alias("at"), "x.*"
+    lines = settled(
+        docs.select("doc_id", F.posexplode(_numbered_lines(F.col("text"))).alias("at", "x"))
+        .select("doc_id", F.col("at").cast("long").alias("at"), "x.*")
     )
     groups = suffix_groups(lines.select("doc_id", "at", "key"), min_words)
     repeated = groups.where("level = 0").select("doc_id", "at").join(

@@ -167,7 +167,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> F
 
     # At most max_rows ids and labels.
     rows = _inputs(docs).join(F.broadcast(chosen), "doc_id").mapInPandas(
-        features, "doc_id long, slots array<long>, weights array<double>, stats array<double>, label int"
+        features, "doc_id long, slots array<int>, weights array<float>, stats array<double>, label int"
     )
     return fit(rows.toPandas().sort_values("doc_id", ignore_index=True))
 
