@@ -1,4 +1,4 @@
-"""Session helpers: shared folders, partition spread and concurrent fits."""
+"""Session helpers: shared folders, training partitions and concurrent fits."""
 
 from __future__ import annotations
 
@@ -11,12 +11,16 @@ from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
 OUTPUT_DIR_CONF = "spark.ridgeline.output.dir"
 
+#: Training rows in a partition. Fewer make more tasks for each level of each tree.
+ROWS_A_PARTITION = 100_000
+
 
 def shared_dir(spark: SparkSession) -> str | None:
     """The folder the cluster shares for checkpoints, as named by ``spark.checkpoint.dir``."""
@@ -66,17 +70,14 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give a training table at least as many partitions as the cluster has task slots.
+def spread(df: DataFrame, rows_a_partition: int = ROWS_A_PARTITION) -> DataFrame:
+    """Deal a training table out by a hash of its rows, ``rows_a_partition`` to a partition.
 
-    A small input file arrives as one partition, which would run every training pass in a
-    single task. Large inputs already have more partitions and are left alone, so no
-    extra shuffle is added at scale.
+    Tree learners draw their samples partition by partition, so the partitions are part of a
+    fit's result. They follow from the rows alone, never from the size of the cluster.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    row = F.xxhash64(*df.columns)
+    return df.repartition(-(-df.count() // rows_a_partition) or 1, row).sortWithinPartitions(row)
 
 
 def cache_for_training(df: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ read of the scoring feed. Every step of scoring is stateless per row (calendar p
 flag corrections, a broadcast lookup of the learned season totals, the four models and
 the integer steps), so each micro-batch is scored independently and no streaming state
 is kept. Each delivery gets its own forecast keyed by ``station_id, datetime, loaded_at``;
-a consumer that keeps the row with the latest ``loaded_at`` per station-hour sees the
-same forecast as the batch job.
+a consumer that keeps the row with the latest ``loaded_at`` per station-hour sees what the
+batch job gives: its forecast, or the reason why a correction left it without one.
 """
 
 from __future__ import annotations
@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridgeline.plans.demand_features import forecastable_split
+from ridgeline.plans.demand_features import classified_rows
 from ridgeline.plans.demand_models import DemandForecast, blended_count, forecast_components
 from ridgeline.sources.tables import RENTAL_HOURS_SCORING_SCHEMA
 
 
 def forecast_deliveries(model: DemandForecast, feed: DataFrame) -> DataFrame:
-    """``station_id, datetime, loaded_at, count`` for every forecastable delivered row of
-    a (streaming or batch) scoring feed."""
-    usable, _ = forecastable_split(feed, model.totals)
-    scored = forecast_components(model.models, usable).withColumn("count", blended_count())
-    return scored.select("station_id", "datetime", "loaded_at", "count")
+    """``station_id, datetime, loaded_at, count, reason`` for every delivered row of a
+    (streaming or batch) scoring feed. ``count`` is NULL where ``reason`` says why the row
+    cannot be forecast."""
+    scored = forecast_components(model.models, classified_rows(feed, model.totals))
+    count = F.when(F.col("reason").isNull(), blended_count())
+    return scored.select("station_id", "datetime", "loaded_at", count.alias("count"), "reason")
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:

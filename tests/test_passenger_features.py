@@ -13,7 +13,7 @@ from conftest import assert_same_rows, duck
 from ridgeline.functions.passenger import age_band, class_sex, family_size, title
 from ridgeline.operators.encode import fit_slot_indexer
 from ridgeline.plans import passenger_features as p
-from ridgeline.sources.csv import read_csv, write_single_csv
+from ridgeline.sources.csv import read_csv, write_single_csv, write_sorted_csvs
 from ridgeline.sources.tables import PASSENGERS_SCHEMA
 
 CASES = [
@@ -143,3 +143,25 @@ def test_auc_exact_by_pairs(spark, sf001):
     wins = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
     assert got["rows"] == len(scored)
     assert got["auc"] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-9)
+
+
+def test_sorted_files_are_in_order_and_compute_each_row_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).selectExpr("(id * 37) % 1000 AS id").mapInPandas(count, "id long")
+    for name, write in (
+        ("one", lambda path: write_single_csv(rows, path, sort_by=["id"])),
+        ("several", lambda path: write_sorted_csvs(rows, path, ["id"], files=4)),
+    ):
+        before, path = seen.value, os.path.join(scratch, f"sorted-{name}")
+        write(path)
+        assert seen.value - before == 1000
+        files = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+        assert len(files) == (1 if name == "one" else 4)
+        lines = [x for f in files for x in open(os.path.join(path, f)).read().split()[1:]]
+        assert [int(x) for x in lines] == list(range(1000))
