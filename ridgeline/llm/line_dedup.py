@@ -23,15 +23,19 @@ from ridgeline.llm.texts import documents, settled
 
 def _numbered_lines(text: Column) -> Column:
     """Lines that hold a word, as (line, key, words): number in the text, hash, word count."""
-    def line(value: Column, number: Column) -> Column:
-        words = F.trim(F.regexp_replace(value, r"\s+", " "))
+    def described(words: Column, number: Column) -> Column:
+        spaces = F.length(words) - F.length(F.replace(words, F.lit(" ")))
         return F.struct(
             number.alias("line"),
             F.struct(F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b")).alias("key"),
-            F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1)
-            .alias("words"),
+            F.when(words == "", 0).otherwise(spaces + 1).alias("words"),
         )
 
+    def line(value: Column, number: Column) -> Column:
+        # The inner loop over one element keeps the cleaned line, which is used several times.
+        cleaned = F.trim(F.regexp_replace(value, r"\s+", " "))
+        return F.transform(F.array(cleaned), lambda words: described(words, number))[0]
+
     return F.filter(F.transform(F.split(text, "\n"), line), lambda x: x["words"] > 0)
 
 
