@@ -1,51 +1,16 @@
-"""Group statistics, size-checked lookups and column profiles."""
+"""Group statistics and column profiles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows a learned lookup table may have to be shipped to every task.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def group_total(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Sum of ``value`` per ``key`` (NULL keys form one group), aggregated map-side first."""
     return df.groupBy(key).agg(F.sum(value).alias(name))
 
 
-def collect_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """Compute ``df`` once and, if it has at most ``max_rows`` rows, return it as a local
-    table whose exact size the planner knows; otherwise return None.
-
-    Only ``max_rows + 1`` rows can ever reach the driver, so the check is safe whatever
-    the table's real size.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
-def attach_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a learned lookup table (such as per-group totals) onto every row of ``df``.
-
-    A lookup proven to hold at most ``max_rows`` rows is broadcast, so ``df`` is not
-    shuffled at all; a larger one falls back to a shuffle join that adaptive execution
-    may still re-plan.
-    """
-    small = collect_if_small(lookup, max_rows)
-    if small is not None:
-        return df.join(F.broadcast(small), on, how)
-    return df.join(lookup, on, how)
-
-
 def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum per column, in one pass.
 

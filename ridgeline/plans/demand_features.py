@@ -21,7 +21,7 @@ from ridgeline.functions.calendar import (
 from ridgeline.functions.log_scale import log_target
 from ridgeline.functions.weather import ideal_flag, sticky_flag
 from ridgeline.operators.dedup import latest_per_key
-from ridgeline.operators.group_stats import attach_lookup, collect_if_small, group_total
+from ridgeline.operators.group_stats import group_total
 from ridgeline.sources.tables import rental_hours, rental_hours_scoring
 
 ROW_ID = ["station_id", "datetime", "loaded_at"]
@@ -87,17 +87,19 @@ def season_totals_of(train: DataFrame) -> DataFrame:
 
 
 def known_season_totals(train: DataFrame) -> DataFrame:
-    """Season totals of non-NULL seasons, computed once and held as a small local table
-    when it is small (it has one row per season)."""
-    totals = season_totals_of(train.filter(_c("season").isNotNull()))
-    local = collect_if_small(totals)
-    return totals if local is None else local
+    """Season totals of non-NULL seasons, computed once and kept (one row per season).
+
+    Spark knows the size of a kept table and so picks the join with it by itself.
+    """
+    totals = season_totals_of(train.filter(_c("season").isNotNull())).persist()
+    totals.count()
+    return totals
 
 
 def feature_table(df: DataFrame, totals: DataFrame, columns: list[str]) -> DataFrame:
     """Calendar parts, corrected flags, derived flags and the season total of each row
     whose season has a total; other rows are dropped."""
-    joined = attach_lookup(df, totals, "season", "inner")
+    joined = df.join(totals, "season")
     return with_demand_flags(with_corrected_flags(with_calendar(joined))).select(*columns)
 
 
@@ -125,7 +127,7 @@ def classified_rows(latest_score: DataFrame, totals: DataFrame) -> DataFrame:
     can score the row: ``season`` when the season is NULL or absent from training, else
     ``missing_input`` when a weather input is NULL."""
     marked = totals.withColumn("__known_season", F.lit(True))
-    looked_up = attach_lookup(latest_score, marked, "season", "left")
+    looked_up = latest_score.join(marked, "season", "left")
     reason = (
         F.when(_c("__known_season").isNull(), F.lit("season"))
         .when(
@@ -217,7 +219,7 @@ def season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def season_total_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring rows with their season's training total; unknown seasons are dropped."""
     totals = known_season_totals(rental_hours(spark, tables_dir))
-    joined = attach_lookup(rental_hours_scoring(spark, tables_dir), totals, "season")
+    joined = rental_hours_scoring(spark, tables_dir).join(totals, "season")
     return joined.select(*ROW_ID, "season", "count_season")
 
 

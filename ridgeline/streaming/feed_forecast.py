@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.plans.demand_features import classified_rows
-from ridgeline.plans.demand_models import DemandForecast, blended_count, forecast_components
-from ridgeline.sources.tables import RENTAL_HOURS_SCORING_SCHEMA
+from ridgeline.plans.demand_models import (
+    DemandForecast,
+    blended_count,
+    forecast_components,
+    train_forecast,
+)
+from ridgeline.session import new_output_dir
+from ridgeline.sources.tables import RENTAL_HOURS_SCORING_SCHEMA, rental_hours, table_path
 
 
 def forecast_deliveries(model: DemandForecast, feed: DataFrame) -> DataFrame:
@@ -62,3 +68,18 @@ def start_forecast_stream(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def demand_forecast_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and store the demand models, then forecast the scoring feed as a stream with them.
+
+    Returns every delivery, re-sends and corrections included, with a count or a reason.
+    """
+    out = new_output_dir(spark, "demand_forecast_stream")
+    train_forecast(rental_hours(spark, tables_dir)).save(f"{out}/models")
+    # As a pattern, the path may name a single file; a stream otherwise reads only folders.
+    feed = f"{table_path(tables_dir, 'rental_hours_scoring')}*"
+    start_forecast_stream(
+        spark, DemandForecast.load(spark, f"{out}/models"), feed, f"{out}/forecasts", f"{out}/progress", available_now=True,
+    ).awaitTermination()
+    return spark.read.parquet(f"{out}/forecasts").drop("scored_at")
