@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.byte_bpe import count_tokens, read_vocabulary
-from ridgeline.llm.texts import documents
+from ridgeline.llm.texts import documents, settled
 
 LENGTHS_IN_BLOCK = 1024
 
@@ -28,7 +28,8 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
 
     NULL lengths are left out; an empty table gives an empty histogram.
     """
-    counted = (
+    # The counts are read twice below; stored, they need only one pass over the texts.
+    counted = settled(
         lengths.where(F.col(length).isNotNull())
         .groupBy(F.col(length).cast("long").alias("n_tokens"))
         .agg(F.count("*").alias("documents"))
