@@ -73,6 +73,11 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
 def token_length_histogram(
     spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None
 ) -> DataFrame:
-    """Histogram of all documents by their length in tokens; NULL and empty texts have none."""
+    """Histogram of all documents by their length in tokens; NULL and empty texts have none.
+
+    The lengths are stored first. Otherwise the histogram's filter on them would encode every
+    text once and its counts once more.
+    """
     texts = documents(spark, tables_dir).select("text")
-    return length_histogram(count_tokens(texts, read_vocabulary(vocabulary_path)))
+    lengths = count_tokens(texts, read_vocabulary(vocabulary_path)).select("n_tokens")
+    return length_histogram(settled(lengths))
