@@ -7,8 +7,9 @@ the runs and their order, which is likely only if one can be edited into the oth
 that agree in a sketch meet in a bucket, where an alignment within a band around the diagonal
 verifies each link. The classes are the connected components of the verified links.
 
-Equal texts are one text from the start. A bucket of many texts is divided by further
-sketches, so no task holds more than a bounded number of texts.
+Equal texts are one text from the start. A bucket of many texts is dealt out in parts, so no
+task holds more than a bounded number of texts. What the parts leave unlinked then meets the
+rest of its bucket block by block, so a text finds the same links in a bucket of any size.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.texts import documents, settled
@@ -114,21 +115,35 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return length / (total - length)
 
 
-def link_bucket(ids: np.ndarray, runs: list[np.ndarray], sketches: np.ndarray, least: float) -> np.ndarray:
+def link_bucket(
+    ids: np.ndarray, runs: list[np.ndarray], sketches: np.ndarray, known: np.ndarray, least: float
+) -> np.ndarray:
     """For each text of a bucket the smallest id it is linked to, directly or through others.
 
     Texts are taken in turn, first those already linked to others, and aligned with all texts
     not yet linked to them that agree in two sketches or more. That finds the links that
-    matter, those between different classes, without aligning all pairs of a class.
+    matter, those between different classes, without aligning all pairs of a class. Texts of
+    the same ``known`` class are linked from the start.
     """
-    group = np.arange(len(ids))
+    group = np.unique(known, return_inverse=True)[1]
     waiting = np.ones(len(ids), dtype=bool)
-    sizes = np.ones(len(ids), dtype=np.int64)
+    sizes = np.bincount(group, minlength=len(ids))
+    lengths = np.array([len(r) for r in runs])
+    starts = np.cumsum(lengths) - lengths
+    named = np.unique(np.concatenate(runs), return_inverse=True)[1]
     while waiting.any() and (group != group[0]).any():
         pivot = int(np.argmax(np.where(waiting, sizes[group], 0)))
         waiting[pivot] = False
         alike = (sketches == sketches[pivot]).sum(1) >= min(2, SKETCHES)
-        for other in np.flatnonzero(alike & (group != group[pivot])).tolist():
+        alike &= waiting & (group != group[pivot])
+        if not alike.any():
+            continue
+        # Only texts that share enough runs in any order can have them aligned.
+        held = np.zeros(len(named), dtype=np.int32)
+        held[named[starts[pivot] : starts[pivot] + lengths[pivot]]] = 1
+        shared = np.add.reduceat(held[named], starts)
+        alike &= shared >= least * (lengths + lengths[pivot] - shared)
+        for other in np.flatnonzero(alike).tolist():
             if group[other] != group[pivot] and aligned_share(runs[pivot], runs[other], least) >= least:
                 old, new = group[other], group[pivot]
                 sizes[new] += sizes[old]
@@ -154,41 +169,78 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def buckets(sketched: DataFrame, most: int) -> DataFrame:
-    """Buckets (doc_id, bucket) of texts that agree in a sketch, each with 2 to ``most`` texts.
+def buckets(sketched: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Parts (doc_id, bucket, class_id) of texts that agree in a sketch, and the large buckets.
 
-    A larger bucket is divided by the next sketch, again and again. Texts that agree in all
-    sketches are as good as equal; they are dealt out by id, each part with the smallest one
-    to hold the parts together. Buckets with the same texts are kept once.
+    A bucket of up to ``most`` texts is one part. A larger one is dealt out by a hash that
+    differs from bucket to bucket, each part with the smallest text, which links most of a
+    group of similar texts. Buckets with the same texts are dealt once. The large buckets
+    (doc_id, bucket) come back whole for :func:`parts_apart`; None if there are none.
     """
-    small, rest, depth = None, sketched.select(
-        "doc_id", "sketches", F.posexplode("sketches").alias("nth", "bucket")
-    ).withColumn("bucket", F.xxhash64("nth", "bucket")), 0
-    while True:
-        members = F.struct(
-            F.count("*").alias("n"), F.min("doc_id").alias("least"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("sum")
+    rows = sketched.select("doc_id", F.posexplode("sketches").alias("nth", "sketch")).select(
+        "doc_id", F.xxhash64("nth", "sketch").alias("bucket")
+    )
+    members = F.struct(
+        F.count("*").alias("n"), F.min("doc_id").alias("least"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("sum")
+    )
+    counts = settled(rows.groupBy("bucket").agg(members.alias("who")).where("who.n > 1"))
+    once = counts.groupBy("who").agg(F.min("bucket").alias("bucket")).select("bucket", "who.n", "who.least")
+    # One row for each large bucket: at most SKETCHES / most of the texts.
+    large = F.broadcast(counts.where(F.col("who.n") > most).select("bucket"))
+    fits = once.where(F.col("n") <= most).select("bucket")
+    if large.isEmpty():
+        return rows.join(fits, "bucket").select("doc_id", "bucket", F.col("doc_id").alias("class_id")), None
+    part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), F.expr(f"n div {_half(most)} + 1")))
+    dealt = rows.join(F.broadcast(once.where(F.col("n") > most)), "bucket").select("doc_id", "least", part.alias("bucket"))
+    parts = (
+        rows.join(large, "bucket", "left_anti").join(fits, "bucket").select("doc_id", "bucket")
+        .unionByName(dealt.select("doc_id", "bucket"))
+        .unionByName(dealt.select(F.col("least").alias("doc_id"), "bucket").distinct())
+    )
+    return parts.distinct().withColumn("class_id", F.col("doc_id")), rows.join(large, "bucket").select("doc_id", "bucket")
+
+
+def _half(most: int) -> int:
+    return max(1, most // 2)
+
+
+def parts_apart(large: DataFrame, classes: DataFrame, most: int) -> DataFrame:
+    """Parts (doc_id, bucket, class_id) in which texts of different classes meet that share
+    large buckets.
+
+    In each bucket, blocks of the texts outside its most common class meet blocks of all its
+    texts. A link needs two sketches to agree. Where one of them has a small bucket, the texts
+    met there; else they share two large buckets, so each text can leave out its last one.
+    """
+    rows = settled(
+        large.withColumn("last", F.max("bucket").over(Window.partitionBy("doc_id"))).where("bucket < last")
+        .join(classes, "doc_id", "left")
+        .select("doc_id", "bucket", F.coalesce("class_id", "doc_id").alias("class_id"))
+    )
+    common = (
+        rows.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("most"))
+        .where("n > most.n")
+        .select(
+            "bucket", F.col("most.class_id").alias("common"),
+            F.expr(f"int(n div {_half(most)})").alias("last_block"),
+            F.expr(f"int((n - most.n) div {_half(most)})").alias("last_apart"),
         )
-        counts = rest.groupBy("bucket").agg(members.alias("who")).where("who.n > 1")
-        fitting = counts.where(F.col("who.n") <= most).groupBy("who").agg(F.min("bucket").alias("bucket"))
-        fits = rest.join(fitting.select("bucket"), "bucket").select("doc_id", "bucket")
-        small = fits if small is None else small.unionByName(fits)
-        large = settled(counts.where(F.col("who.n") > most).select("bucket", "who.least", "who.n"))
-        if large.isEmpty():
-            return small
-        depth += 1
-        rest = settled(rest.join(large, "bucket"))
-        if depth == SKETCHES:
-            part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id"), F.expr(f"n div {most // 2} + 1")))
-            parts = rest.select("doc_id", "least", part.alias("bucket"))
-            return small.unionByName(parts.select("doc_id", "bucket")).unionByName(
-                parts.select(F.col("least").alias("doc_id"), "bucket")
-            ).distinct()
-        following = F.get("sketches", F.pmod(F.col("nth") + depth, F.lit(SKETCHES)))
-        rest = rest.select("doc_id", "sketches", "nth", F.xxhash64("bucket", following).alias("bucket"))
+    )
+    block = F.pmod(F.xxhash64("doc_id"), F.col("last_block") + 1)
+    apart = F.pmod(F.xxhash64("doc_id"), F.col("last_apart") + 1)
+    as_any = F.transform(F.sequence(F.lit(0), "last_apart"), lambda i: F.xxhash64("bucket", i.cast("long"), block))
+    as_apart = F.transform(F.sequence(F.lit(0), "last_block"), lambda i: F.xxhash64("bucket", apart, i.cast("long")))
+    met = F.when(F.col("class_id") == F.col("common"), as_any).otherwise(F.array_union(as_any, as_apart))
+    return rows.join(F.broadcast(common), "bucket").select("doc_id", "class_id", F.explode(met).alias("bucket"))
 
 
 def verified_links(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:
-    """Links (doc_id, to), each to the smallest text of the same class in a bucket."""
+    """Links (doc_id, to), each to the smallest text of the same class in a bucket.
+
+    ``members`` has doc_id, bucket and the class_id known so far; of each such class in a
+    bucket one text is linked.
+    """
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs = [shingles(text) for text in batch["text"]]
@@ -196,6 +248,7 @@ def verified_links(docs: DataFrame, members: DataFrame, least: float) -> DataFra
             yield pd.DataFrame({
                 "bucket": np.concatenate(batch["buckets"].to_numpy()) if len(batch) else [],
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), each),
+                "class_id": np.repeat(batch["class_id"].to_numpy(), each),
                 "sketches": np.repeat(np.array([order_sketches(r).tobytes() for r in runs], dtype=object), each),
                 "runs": np.repeat(np.array([r.astype("<u4").tobytes() for r in runs], dtype=object), each),
             })
@@ -204,14 +257,17 @@ def verified_links(docs: DataFrame, members: DataFrame, least: float) -> DataFra
         ids = bucket["doc_id"].to_numpy()
         runs = [np.frombuffer(r, dtype="<u4") for r in bucket["runs"]]
         sketches = np.frombuffer(b"".join(bucket["sketches"]), dtype=np.int64).reshape(len(ids), -1)
-        to = link_bucket(ids, runs, sketches, least)
-        return pd.DataFrame({"doc_id": ids, "to": to})[to < ids]
+        known = bucket["class_id"].to_numpy()
+        to = link_bucket(ids, runs, sketches, known, least)
+        return pd.DataFrame({"doc_id": ids, "to": to})[(to < ids) & ~bucket["class_id"].duplicated().to_numpy()]
 
-    texts = members.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")).join(
+    texts = members.groupBy("doc_id").agg(
+        F.collect_set("bucket").alias("buckets"), F.first("class_id").alias("class_id")
+    ).join(
         docs.select("doc_id", "text"), "doc_id"
     )
     return (
-        texts.mapInPandas(prepare, "bucket long, doc_id long, sketches binary, runs binary")
+        texts.mapInPandas(prepare, "bucket long, doc_id long, class_id long, sketches binary, runs binary")
         .groupBy("bucket").applyInPandas(link, "doc_id long, to long").distinct()
     )
 
@@ -256,8 +312,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, bucket_rows: int
     distinct = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.first("sketches").alias("sketches")
     )
-    members = settled(buckets(settled(distinct.select(F.col("text_id").alias("doc_id"), "sketches")), bucket_rows))
-    links = components(verified_links(docs, members, least)).withColumnRenamed("doc_id", "text_id")
+    members, large = buckets(settled(distinct.select(F.col("text_id").alias("doc_id"), "sketches")), bucket_rows)
+    classes = components(verified_links(docs, settled(members), least))
+    if large is not None:
+        apart = settled(parts_apart(large, classes, bucket_rows))
+        if not apart.isEmpty():
+            known = classes.withColumnRenamed("class_id", "to")
+            classes = components(known.unionByName(verified_links(docs, apart, least)))
+    links = classes.withColumnRenamed("doc_id", "text_id")
     of_text = distinct.select("digest", "text_id").join(links, "text_id", "left").select(
         "digest", F.coalesce("class_id", "text_id").alias("class_id")
     )

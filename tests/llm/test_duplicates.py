@@ -45,6 +45,17 @@ def test_classes_join_edited_copies_through_their_original(spark, docs_of):
     assert near_duplicate_classes(docs_of(texts).limit(0)).count() == 0
 
 
+def test_thousands_of_near_copies_are_one_class(spark, docs_of):
+    base, texts = words(4, 200), []
+    for k in range(5000):
+        copy = list(base)
+        for at in random.Random(k).sample(range(200), 2):
+            copy[at] = f"changed{k}"
+        texts.append(" ".join(copy))
+    classes = near_duplicate_classes(docs_of(texts))
+    assert classes.count() == 5000 and classes.select("class_id").distinct().count() == 1
+
+
 def test_fingerprints_follow_shared_text(spark, docs_of):
     base = words(5, 400)
     texts = [" ".join(base), " ".join(base[:200] + words(6, 200)), " ".join(words(7, 400)), "", "one", None]
