@@ -11,10 +11,11 @@ every document where it is stored.
 
 from __future__ import annotations
 
-import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,28 @@ WORD_SLOTS = 4096
 BINS = 12
 WORDS_KEPT = 500_000
 
-#: Character classes of Latin-1 bytes: 0 other, 1 lower case, 2 upper case, 3 digit, 4 space.
-CLASSES = np.array([
-    3 if c.isdigit() else 4 if c.isspace() else 2 if c.isupper() else 1 if c.isalpha() else 0
-    for c in map(chr, range(256))
-])
+OTHER, LOWER, UPPER, DIGIT, SPACE, PUNCTUATION = range(6)
+#: The scripts end below this code point; what lies above counts as OTHER.
+SCRIPTS_END = 0x32400
+
+
+def _class_of(char: str) -> int:
+    if char in "_.,;:?":
+        return PUNCTUATION
+    if char.isspace():
+        return SPACE
+    if char.isupper():
+        return UPPER
+    # Vowel signs and accents written as marks of their own belong to their letter.
+    if char.isalpha() or unicodedata.category(char)[0] == "M":
+        return LOWER
+    return DIGIT if char.isnumeric() else OTHER
+
+
+@lru_cache(maxsize=1)
+def character_classes() -> np.ndarray:
+    """Class of every code point up to SCRIPTS_END, kept by the worker process."""
+    return np.array([*map(_class_of, map(chr, range(SCRIPTS_END))), OTHER], dtype=np.uint8)
 
 
 class Slots(dict):
@@ -46,7 +64,6 @@ class Slots(dict):
 
 
 SLOTS = Slots()
-ENDS_IN_SYMBOL = re.compile(r"[^\w\s.,;:?]+(?=\s|$)")
 
 
 def describe(text: str, recorded_length: float) -> tuple[np.ndarray, np.ndarray, list[float]]:
@@ -57,16 +74,19 @@ def describe(text: str, recorded_length: float) -> tuple[np.ndarray, np.ndarray,
     used = np.flatnonzero(counts)
     weights = np.log1p(counts[used])
     weights = weights / (np.linalg.norm(weights) or 1.0)
-    codes = np.frombuffer(text.encode("latin-1", "replace"), dtype=np.uint8)
-    kinds = np.bincount(CLASSES[codes], minlength=5)
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
+    classes = character_classes()[np.minimum(codes, SCRIPTS_END)]
+    kinds = np.bincount(classes, minlength=6)
     chars, n, lines = max(1, len(codes)), max(1, len(words)), text.split("\n")
-    letters = max(1, kinds[1] + kinds[2])
+    letters = max(1, kinds[LOWER] + kinds[UPPER])
+    word_ends = np.append(classes[1:] == SPACE, True)[: len(classes)]
     return used, weights, [
         np.log1p(recorded_length), np.log1p(len(words)), len(codes) / n,
-        kinds[0] / chars, kinds[2] / letters, kinds[3] / chars, kinds[4] / chars,
+        (kinds[OTHER] + kinds[PUNCTUATION]) / chars, kinds[UPPER] / letters, kinds[DIGIT] / chars,
+        kinds[SPACE] / chars,
         len(used) / n, counts.max() / n,
         float((slots[1:] == slots[:-1]).mean()) if len(slots) > 1 else 0.0,
-        len(ENDS_IN_SYMBOL.findall(text)) / n, text.count(" | ") / n,
+        ((classes == OTHER) & word_ends).sum() / n, text.count(" | ") / n,
         n / len(lines), len(set(lines)) / len(lines),
     ]
 

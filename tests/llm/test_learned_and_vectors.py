@@ -1,12 +1,13 @@
 """Quality classifier, URL filter and neighbours against known answers."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from ridgeline.llm.neighbours import nearest
-from ridgeline.llm.quality import learn_quality, score_quality
+from ridgeline.llm.quality import describe, learn_quality, score_quality
 from ridgeline.llm.url_filter import RULES, judge_urls
 
 
@@ -64,3 +65,12 @@ def test_neighbours_match_brute_force(spark):
         hits += len(set(want) & set(found["vec_id"]))
     assert got["query_id"].nunique() == 20 and hits >= 0.9 * 200
     assert nearest(table.limit(0), "true").count() == 0
+
+
+def test_quality_statistics_know_all_scripts_and_take_linear_time():
+    symbols = {t: describe(t, 9.0)[2][3] for t in ("Сегодня хорошая погода", "आज मौसम बहुत अच्छा है", "今日は天気がいい", "=== *** ###")}
+    assert list(symbols.values())[:3] == [0, 0, 0] and symbols["=== *** ###"] > 0.8
+    start = time.monotonic()
+    describe("=" * 1_000_000 + "a", 9.0)
+    assert time.monotonic() - start < 5
+    assert describe("a== b, c$ ½ d*", 9.0)[2][10] == 3 / 5
