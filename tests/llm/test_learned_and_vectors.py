@@ -74,3 +74,18 @@ def test_quality_statistics_know_all_scripts_and_take_linear_time():
     describe("=" * 1_000_000 + "a", 9.0)
     assert time.monotonic() - start < 5
     assert describe("a== b, c$ ½ d*", 9.0)[2][10] == 3 / 5
+
+
+def test_small_tables_and_ties_are_complete(spark):
+    rng = np.random.default_rng(9)
+    for size in (1, 2, 10, 21, 41):
+        vectors = rng.normal(size=(size, 8))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        counts = nearest(table, "vec_id % 20 = 0").groupBy("query_id").count().collect()
+        assert len(counts) == (len(range(0, size, 20)) if size > 1 else 0)
+        assert all(r["count"] == min(20, size - 1) for r in counts)
+    # Different vectors at the same angle to the query: the smaller ids win.
+    tied = [[1.0, 0.0, 0.0]] + [[0.6, 0.8 * np.cos(a), 0.8 * np.sin(a)] for a in np.linspace(0, 6, 40)]
+    tied = spark.createDataFrame([(i, [round(c, 15) for c in map(float, v)]) for i, v in enumerate(tied)], "vec_id long, embedding array<double>")
+    got = nearest(tied, "vec_id = 0", k=5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 5] and {r["score"] for r in got} == {0.6}
