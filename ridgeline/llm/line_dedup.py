@@ -49,10 +49,12 @@ def suffix_groups(lines: DataFrame, longest: int) -> DataFrame:
     groups, known, level = None, lines.withColumnRenamed("key", "head"), 0
     while True:
         pair = ["head"] if level == 0 else ["head", "tail"]
-        shared = known.groupBy(*pair).agg(F.min(here).alias("first"), F.count("*").alias("suffixes"))
-        named = settled(
-            known.join(shared.where("suffixes > 1"), pair).select("doc_id", "at", "first")
+        # Stored on their own, the groups leave Spark free to split the join at very common lines.
+        shared = settled(
+            known.groupBy(*pair).agg(F.min(here).alias("first"), F.count("*").alias("suffixes"))
+            .where("suffixes > 1").drop("suffixes")
         )
+        named = settled(known.join(shared, pair).select("doc_id", "at", "first"))
         with_level = named.withColumn("level", F.lit(level))
         groups = with_level if groups is None else groups.unionByName(with_level)
         level += 1
@@ -88,14 +90,17 @@ def smallest_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[p
             ]), axis=0)
             found.append(pd.DataFrame({
                 "doc_id": doc_id, "at": at[runs[:, 0]], "lines": runs[:, 1] - runs[:, 0],
-                "from_line": number[runs[:, 0]], "to_line": number[runs[:, 1] - 1],
+                "numbers": [number[start:stop] for start, stop in runs],
             }))
         yield pd.concat(found) if found else pd.DataFrame()
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Runs of lines (doc_id, from_line, to_line) of ``min_words`` words or more that already
-    occurred in an earlier document or further up; runs may overlap."""
+    occurred in an earlier document or further up; runs may overlap.
+
+    Where a run overlaps its own first copy, only the lines after that copy are returned.
+    """
     lines = settled(
         docs.select("doc_id", F.posexplode(_numbered_lines(F.col("text"))).alias("at", "x"))
         .select("doc_id", F.col("at").cast("long").alias("at"), "x.*")
@@ -108,7 +113,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         repeated.groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("at", "line", "words"))).alias("lines"))
         .mapInPandas(lambda batches: smallest_runs(batches, min_words),
-                     "doc_id long, at long, lines long, from_line int, to_line int")
+                     "doc_id long, at long, lines long, numbers array<int>")
     ).withColumn("level", F.floor(F.log2("lines")).cast("int"))
     end_at = (F.col("at") + F.col("lines") - F.pow(F.lit(2), F.col("level")).cast("long")).alias("end_at")
     heads = groups.select("doc_id", "at", "level", F.col("first").alias("head"))
@@ -118,10 +123,13 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     content = ["lines", "head", "tail"]
     first = known.groupBy(*content).agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    shared = F.when(
+        F.col("first.doc_id") == F.col("doc_id"), F.greatest(F.lit(0), F.col("first.at") + F.col("lines") - F.col("at"))
+    ).otherwise(0).cast("int")
     return (
         known.join(first, content)
         .where(F.col("first") < F.struct("doc_id", "at"))
-        .select("doc_id", "from_line", "to_line")
+        .select("doc_id", F.get("numbers", shared).alias("from_line"), F.element_at("numbers", -1).alias("to_line"))
     )
 
 
@@ -130,7 +138,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A line goes if it lies in a run of consecutive lines with at least ``min_words`` words in
     total that occurred before as a whole: in a document with a smaller ``doc_id``, or further
-    up in the same one. The first copy stays. Lines are compared without regard to white
+    up in the same one. The first copy stays, also where a later one overlaps it, so of a line
+    repeated without end ``min_words`` words are left. Lines are compared without regard to white
     space at their ends and its amount; blank lines neither count nor interrupt a run, and go
     with the run around them.
 

@@ -26,6 +26,40 @@ def test_later_copies_of_long_runs_go(spark, docs_of):
     assert drop_repeated_lines(docs_of(texts).limit(0)).count() == 0
 
 
+def without_later_copies(texts, min_words):
+    """Every window of enough words against every earlier one, line by line."""
+    lines = [(d, n, line.split()) for d, t in enumerate(texts) for n, line in enumerate(t.split("\n"))]
+    gone = set()
+    for start in range(len(lines)):
+        for stop in range(start + 1, len(lines) + 1):
+            window = lines[start:stop]
+            if window[-1][0] != window[0][0]:
+                break
+            if sum(len(w) for *_, w in window) >= min_words:
+                said = [w for *_, w in window]
+                first = next(
+                    k for k in range(start + 1)
+                    if [w for *_, w in lines[k : k + len(said)]] == said and lines[k][0] == lines[k + len(said) - 1][0]
+                )
+                gone |= {p for p in range(start, stop) if first < start and p >= (first + len(said) if lines[first][0] == window[0][0] else 0)}
+    kept = [[] for _ in texts]
+    for p, (d, _, words_) in enumerate(lines):
+        if p not in gone:
+            kept[d].append(" ".join(words_))
+    return ["\n".join(k) for k in kept]
+
+
+def test_copies_go_as_in_a_search_of_all_windows(spark, docs_of):
+    rng = random.Random(8)
+    phrases = [" ".join(words(k, n)) for k, n in enumerate([1, 2, 3, 5, 8, 4])]
+    texts = ["\n".join(["ten words " * 5] * 12).replace(" \n", "\n").strip()]
+    texts += ["\n".join(rng.choices(phrases, k=rng.randrange(1, 14))) for _ in range(40)]
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs_of(texts), min_words=15).collect()}
+    assert [rows[i] for i in range(len(texts))] == without_later_copies(texts, 15)
+    alone = drop_repeated_lines(docs_of(texts[:1])).first()
+    assert alone["text"].count("\n") == 4 and alone["lines_removed"] == 7
+
+
 def test_classes_join_edited_copies_through_their_original(spark, docs_of):
     base = words(1, 300)
     edited = []
