@@ -91,7 +91,7 @@ def find_splitters(
     rows: DataFrame, shards: int, tolerance: float, split_above: float, probes: int
 ) -> list[tuple[int, int]]:
     """The first (text_key, doc_id) of shards 1, 2, ...; a group of equal texts is cut only
-    where it lies across a boundary and holds over ``split_above`` of a shard."""
+    where whole groups would leave a boundary ``split_above`` of a shard or more off its goal."""
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     share = total / shards
     if not total:
@@ -101,7 +101,7 @@ def find_splitters(
     for goal, (key, below, inside) in zip(
         goals, find_boundaries(rows, "text_key", goals, total, tolerance * share, probes)
     ):
-        if inside > split_above * share and abs(below - goal) > tolerance * share:
+        if abs(below - goal) > split_above * share:
             group_key, group_start = (key, below) if below <= goal else (key - 1, below - inside)
             group = rows.where(F.col("text_key") == group_key)
             doc_id, _, _ = find_boundaries(
@@ -117,9 +117,8 @@ def shard_documents(
     docs: DataFrame,
     shards: int = 8,
     tolerance: float = 0.001,
-    split_above: float = 0.02,
+    split_above: float = 0.01,
     probes: int = 256,
-    pieces: int = 1024,
 ) -> DataFrame:
     """Place every document in one of ``shards`` shards of nearly equal bytes.
 
@@ -129,8 +128,8 @@ def shard_documents(
     and whole groups of equal texts (see :func:`find_splitters`) allow. An empty table gives
     an empty result; rows repeated with the same id and text may end up in one shard.
 
-    Returns doc_id, size, text_crc32, shard and slot. A shard consists of ``pieces`` sorted
-    runs; slots count its rows from 0 without gaps, run after run.
+    Returns doc_id, size, text_crc32, shard and slot. Slots count a shard's rows from 0 without
+    gaps, ordered by a hash of the text and then by doc_id, so equal texts stand together.
     """
     text = F.coalesce("text", F.lit(""))
     rows = settled(docs.select(
@@ -141,20 +140,19 @@ def shard_documents(
         F.xxhash64(text).alias("text_key"),
     ))
     splitters = find_splitters(rows, shards, tolerance, split_above, probes)
-    placed = rows.withColumn("shard", _shard(splitters)).withColumn(
-        "piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)).cast("int")
+    order = ["shard", "text_key", "order_id"]
+    # Ranges split by id as well, so a text with very many copies fills several parts.
+    sorted_rows = rows.withColumn("shard", _shard(splitters)).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Each id holds the part's number and, in its lowest 33 bits, the row's place in it.
+    numbered = settled(sorted_rows.withColumn("at", F.monotonically_increasing_id())).withColumn(
+        "part", F.shiftright("at", 33)
     )
-    counts = placed.groupBy("shard", "piece").count()
-    before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        "shard", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")
-    )
-    run = Window.partitionBy("shard", "piece").orderBy("text_key", "doc_id")
-    # At most shards x pieces rows of three numbers, whatever the input.
-    return (
-        placed.withColumn("nth", F.row_number().over(run) - 1)
-        .join(F.broadcast(starts), ["shard", "piece"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("nth")).alias("slot"))
+    runs = numbered.groupBy("shard", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("shard", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    # One or two rows of three numbers for each part.
+    return numbered.join(F.broadcast(starts), ["shard", "part"]).select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("at") + F.col("shift")).alias("slot")
     )
 
 

@@ -53,4 +53,9 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs_of):
     assert len(rows) == len(texts) and sorted(size) == [0, 1, 2, 3]
     assert max(size.values()) - min(size.values()) < 0.02 * sum(size.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    in_order = sorted(rows, key=lambda r: (r["shard"], r["slot"]))
+    runs = [texts[r["doc_id"]] or "" for r in in_order]
+    changes = sum(a != b for a, b in zip(runs, runs[1:]))
+    cut = sum(len({r["shard"] for r in rows if (texts[r["doc_id"]] or "") == t}) - 1 for t in {"hot copy", ""})
+    assert changes <= len(set(runs)) - 1 and cut <= 3
     assert shard_documents(docs_of(texts).limit(0)).count() == 0

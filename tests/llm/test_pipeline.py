@@ -35,7 +35,8 @@ def test_stage_takes_odd_and_empty_tables(spark, labels, name, stage):
     kept = stage(spark, docs, labels)
     last = name == pipeline.STAGES[-1][0]
     assert last or kept.columns == list(pipeline.COLUMNS)
-    assert 0 < kept.count() <= docs.count()
+    # The mix may take a document twice.
+    assert 0 < kept.count() <= docs.count() * (2 if name == "source mix" else 1)
     assert stage(spark, docs.limit(0), labels).count() == 0
 
 
@@ -48,3 +49,16 @@ def test_each_decision_takes_effect(spark, labels):
     assert lines[42]["text"] is None and lines[None]["lang"] is None
     tokens = {r["doc_id"]: r["n_tokens"] for r in pipeline.tokenise(spark, docs, labels).collect()}
     assert tokens[42] == tokens[43] == 0 and tokens[45] >= 50_000
+
+
+def test_mix_follows_the_weights(spark, docs_of):
+    texts = [f"{i} " + "word " * (10 + i % 7) for i in range(900)]
+    docs = docs_of(texts, ["abc"[i % 3] for i in range(900)]).withColumn("lang", F.lit("en"))
+    mixed = pipeline.mix(spark, docs, "")
+    words = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    total = docs.agg(F.sum(F.size(F.split(F.trim("text"), " ")))).first()[0]
+    # Weights 3, 1 and 2 of 150%, but no source more than twice: 67%, 28% and 56% of the words.
+    assert sum(words.values()) == pytest.approx(1.5 * total, rel=0.01)
+    assert words["a"] == pytest.approx(2 * total / 3, rel=0.01)
+    assert words["c"] == pytest.approx(2 * words["b"], rel=0.01)
+    assert mixed.groupBy("doc_id").count().where("count > 2").isEmpty()
