@@ -44,12 +44,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Nine tenths of the words, with sources as near to their weights as they allow.
+    """One and a half times the words, with sources as near to their weights as they allow.
 
-    No document is taken twice, so small sources stay whole and large ones give way.
+    Each document is written as often as the mix takes it, twice at most. Rows that share a
+    doc_id are taken alike.
     """
-    taken = mix_sources(docs, share=0.9, most=1).where("copies > 0").select("doc_id")
-    return docs.join(taken, "doc_id", "left_semi").select(*COLUMNS)
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies"))
+    plain = docs.select(*COLUMNS)
+    taken = plain.join(copies, plain["doc_id"].eqNullSafe(copies["of"]))
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy")
+    return taken.select(*COLUMNS, each_copy).select(*COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
