@@ -85,16 +85,19 @@ def cache_for_training(df: DataFrame) -> DataFrame:
     return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def run_concurrently(tasks: Iterable[Callable[[], T]], parallelism: int = 4) -> list[T]:
+def run_concurrently(
+    tasks: Iterable[Callable[[], T]], parallelism: int = 4, session: SparkSession | None = None
+) -> list[T]:
     """Run independent Spark actions (such as model fits) from several driver threads.
 
     Each fit is a sequence of small distributed jobs; running several at once keeps the
-    executors busy while the driver picks splits for another model.
+    executors busy while the driver picks splits for another model. Tasks that call this
+    themselves pass the ``session``, since their thread has no active one.
     """
     tasks = list(tasks)
     if parallelism <= 1 or len(tasks) <= 1:
         return [task() for task in tasks]
-    session = SparkSession.getActiveSession()
+    session = session or SparkSession.getActiveSession()
     wrap = inheritable_thread_target(session) if session else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
         futures = [pool.submit(wrap(task)) for task in tasks]
