@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,10 @@ from tokenizers import Tokenizer
 
 from ridgeline.llm.texts import documents
 
-NO_RANK = 2**31
+NO_RANK = 2**40
 #: Longer words are merged with a heap, as scanning takes quadratic time.
 SCANNED_PARTS = 100
-CHUNKS_KEPT, CHARS_KEPT = 400_000, 10_000_000
+CHUNKS_KEPT, CHARS_KEPT = 800_000, 20_000_000
 
 
 class WordEncoder:
@@ -39,27 +40,31 @@ class WordEncoder:
         model = rules["model"]
         self.end = model["end_of_word_suffix"]
         self.ids = model["vocab"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        # By the merged text: the rank, and in the lowest eight bits the length of the left part.
+        self.ranks = {a + b: rank << 8 | len(a) for rank, (a, b) in enumerate(model["merges"])}
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.tokens = {i: t.encode() for t, i in (self.ids | self.special).items()}
-        self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self.at_special = re.compile("(" + ("|".join(map(re.escape, self.special)) or "(?!)") + ")")
         library = Tokenizer.from_str(file)
         self.normalise = library.normalizer.normalize_str
         self.words_of = library.pre_tokenizer.pre_tokenize_str
         # No rule joins text across these characters, so what lies between is encoded on its own.
         self.chunks = re.compile(r"[^ \t\n\r]+").findall
+        self.packed = {t: int(i).to_bytes(4, "little") for t, i in (self.ids | self.special).items()}
         self.known: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
         self.chars_kept = 0
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
         chunks = self.chunks(text)
-        for chunk in set(chunks).difference(self.known):
-            self.known[chunk] = np.array(self._encode_chunk(chunk), dtype="<u4").tobytes()
-            self.chars_kept += len(chunk)
+        new = list(set(chunks).difference(self.known))
+        self.known.update(zip(new, self._encode_chunks(new)))
+        self.chars_kept += sum(map(len, new))
         ids = b"".join(map(self.known.__getitem__, chunks))
         if len(self.known) > CHUNKS_KEPT or self.chars_kept > CHARS_KEPT:
             self.known.clear()
+            self.known_words.clear()
             self.chars_kept = 0
         return ids
 
@@ -67,14 +72,36 @@ class WordEncoder:
         """The tokens of the ids, word ends included, with a space between them, in UTF-8."""
         return b" ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
-        ids: list[int] = []
-        for part in self.at_special.split(chunk) if self.special else [chunk]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for word, _ in self.words_of(self.normalise(part)):
-                    ids += map(self.ids.__getitem__, self.merge(word))
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Token ids of each chunk; all of them pass the library's rules in one call."""
+        joined = " ".join(chunks)
+        plain = self.normalise(joined)
+        # The position after each chunk and the space that follows it.
+        ends = list(accumulate(len(part) + 1 for part in plain.split(" ")))
+        # Chunks with white space of another kind or special tokens go by themselves.
+        if len(ends) != len(chunks) or self.at_special.search(joined):
+            if len(chunks) > 1:
+                half = len(chunks) // 2
+                return self._encode_chunks(chunks[:half]) + self._encode_chunks(chunks[half:])
+            return [b"".join(map(self._encode_part, self.at_special.split(chunk))) for chunk in chunks]
+        ids, at, found = [], 0, []
+        for word, (start, _) in self.words_of(plain):
+            while start >= ends[at]:
+                ids.append(b"".join(found))
+                found, at = [], at + 1
+            found.append(self._encode_word(word))
+        ids.append(b"".join(found))
+        return ids + [b""] * (len(chunks) - len(ids))
+
+    def _encode_part(self, part: str) -> bytes:
+        if part in self.special:
+            return self.packed[part]
+        return b"".join(self._encode_word(word) for word, _ in self.words_of(self.normalise(part)))
+
+    def _encode_word(self, word: str) -> bytes:
+        ids = self.known_words.get(word)
+        if ids is None:
+            ids = self.known_words[word] = b"".join([self.packed[token] for token in self.merge(word)])
         return ids
 
     def merge(self, word: str) -> list[str]:
@@ -83,19 +110,19 @@ class WordEncoder:
         word += self.end
         if len(bounds) > SCANNED_PARTS:
             return self._merge_long(word, bounds)
-
-        def rank_at(k: int) -> int:
-            start, middle, stop = bounds[k : k + 3]
-            return self.ranks.get((word[start:middle], word[middle:stop]), NO_RANK)
-
-        ranks = [rank_at(k) for k in range(len(bounds) - 2)]
+        rank_of = self.ranks.get
+        ranks = [rank_of(word[a:b], NO_RANK) for a, b in zip(bounds, bounds[2:])]
         while ranks and (lowest := min(ranks)) != NO_RANK:
             at = ranks.index(lowest)
             del bounds[at + 1], ranks[at]
+            start, stop = bounds[at], bounds[at + 1]
             if at:
-                ranks[at - 1] = rank_at(at - 1)
+                before = bounds[at - 1]
+                rank = rank_of(word[before:stop], NO_RANK)
+                ranks[at - 1] = rank if rank & 255 == start - before else NO_RANK
             if at < len(ranks):
-                ranks[at] = rank_at(at)
+                rank = rank_of(word[start : bounds[at + 2]], NO_RANK)
+                ranks[at] = rank if rank & 255 == stop - start else NO_RANK
         return [word[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _merge_long(self, word: str, bounds: list[int]) -> list[str]:
@@ -108,8 +135,8 @@ class WordEncoder:
             middle = stop_of[start]
             if middle in stop_of:
                 stop = stop_of[middle]
-                rank = self.ranks.get((word[start:middle], word[middle:stop]))
-                if rank is not None:
+                rank = self.ranks.get(word[start:stop], NO_RANK)
+                if rank & 255 == middle - start:
                     heapq.heappush(heap, (rank, start, middle, stop))
 
         for start in bounds[:-1]:
