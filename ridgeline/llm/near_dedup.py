@@ -9,7 +9,8 @@ verifies each link. The classes are the connected components of the verified lin
 
 Equal texts are one text from the start. A bucket of many texts is dealt out in parts, so no
 task holds more than a bounded number of texts. What the parts leave unlinked then meets the
-rest of its bucket block by block, so a text finds the same links in a bucket of any size.
+rest of its bucket, by pairs of sketches where there are many such texts, so a text finds the
+same links in a bucket of any size.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.texts import documents, settled
@@ -185,17 +186,15 @@ def buckets(sketched: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None
     )
     counts = settled(rows.groupBy("bucket").agg(members.alias("who")).where("who.n > 1"))
     once = counts.groupBy("who").agg(F.min("bucket").alias("bucket")).select("bucket", "who.n", "who.least")
-    # One row for each large bucket: at most SKETCHES / most of the texts.
-    large = F.broadcast(counts.where(F.col("who.n") > most).select("bucket"))
+    large = counts.where(F.col("who.n") > most).select("bucket")
     fits = once.where(F.col("n") <= most).select("bucket")
+    small = rows.join(fits, "bucket").select("doc_id", "bucket")
     if large.isEmpty():
-        return rows.join(fits, "bucket").select("doc_id", "bucket", F.col("doc_id").alias("class_id")), None
+        return small.withColumn("class_id", F.col("doc_id")), None
     part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), F.expr(f"n div {_half(most)} + 1")))
-    dealt = rows.join(F.broadcast(once.where(F.col("n") > most)), "bucket").select("doc_id", "least", part.alias("bucket"))
-    parts = (
-        rows.join(large, "bucket", "left_anti").join(fits, "bucket").select("doc_id", "bucket")
-        .unionByName(dealt.select("doc_id", "bucket"))
-        .unionByName(dealt.select(F.col("least").alias("doc_id"), "bucket").distinct())
+    dealt = rows.join(once.where(F.col("n") > most), "bucket").select("doc_id", "least", part.alias("bucket"))
+    parts = small.unionByName(dealt.select("doc_id", "bucket")).unionByName(
+        dealt.select(F.col("least").alias("doc_id"), "bucket").distinct()
     )
     return parts.distinct().withColumn("class_id", F.col("doc_id")), rows.join(large, "bucket").select("doc_id", "bucket")
 
@@ -204,35 +203,64 @@ def _half(most: int) -> int:
     return max(1, most // 2)
 
 
+def class_mix(rows: DataFrame) -> DataFrame:
+    """Buckets of several classes: their texts ``n``, the most ``common`` class, the texts ``apart``
+    from it, and ``who``, which is the same for buckets of the same texts."""
+    ids = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
+    return (
+        rows.groupBy("bucket", "class_id").agg(F.count("*").alias("n"), ids.alias("who"))
+        .groupBy("bucket").agg(
+            F.sum("n").alias("n"), F.sum("who").alias("who"), F.max(F.struct("n", "class_id")).alias("most")
+        )
+        .where("n > most.n")
+        .select("bucket", "n", "who", F.col("most.class_id").alias("common"), F.expr("n - most.n").alias("apart"))
+    )
+
+
+def meet_in_blocks(rows: DataFrame, mix: DataFrame, most: int) -> DataFrame:
+    """Parts of up to ``most`` texts in which every text outside a bucket's most common class
+    meets all texts of the bucket. Of buckets with the same texts one is used."""
+    once = mix.groupBy("n", "who", "common", "apart").agg(F.min("bucket").alias("bucket"))
+    blocks = once.select(
+        "bucket", "common",
+        F.expr(f"int(if(n > {most}, n div {_half(most)}, 0))").alias("last_block"),
+        F.expr(f"int(if(n > {most}, apart div {_half(most)}, 0))").alias("last_apart"),
+    )
+    block = F.pmod(F.xxhash64("doc_id"), F.col("last_block") + 1)
+    apart = F.pmod(F.xxhash64("doc_id"), F.col("last_apart") + 1)
+    as_any = F.transform(F.sequence(F.lit(0), "last_apart"), lambda i: F.xxhash64("bucket", i.cast("long"), block))
+    as_apart = F.transform(F.sequence(F.lit(0), "last_block"), lambda i: F.xxhash64("bucket", apart, i.cast("long")))
+    met = F.when(F.col("class_id") == F.col("common"), as_any).otherwise(F.array_union(as_any, as_apart))
+    return rows.join(blocks, "bucket").select("doc_id", "class_id", F.explode(met).alias("bucket"))
+
+
 def parts_apart(large: DataFrame, classes: DataFrame, most: int) -> DataFrame:
     """Parts (doc_id, bucket, class_id) in which texts of different classes meet that share
     large buckets.
 
-    In each bucket, blocks of the texts outside its most common class meet blocks of all its
-    texts. A link needs two sketches to agree. Where one of them has a small bucket, the texts
-    met there; else they share two large buckets, so each text can leave out its last one.
+    Where few texts of a bucket are outside its most common class, these meet all others. The
+    rest are crowded buckets of unlinked texts, such as pages around the same passage. A link
+    needs two sketches to agree, so two texts that only share crowded buckets share two of them:
+    they meet in a bucket for that pair, which far fewer texts have in common.
     """
     rows = settled(
-        large.withColumn("last", F.max("bucket").over(Window.partitionBy("doc_id"))).where("bucket < last")
-        .join(classes, "doc_id", "left")
+        large.join(classes, "doc_id", "left")
         .select("doc_id", "bucket", F.coalesce("class_id", "doc_id").alias("class_id"))
     )
-    common = (
-        rows.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
-        .groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("most"))
-        .where("n > most.n")
-        .select(
-            "bucket", F.col("most.class_id").alias("common"),
-            F.expr(f"int(n div {_half(most)})").alias("last_block"),
-            F.expr(f"int((n - most.n) div {_half(most)})").alias("last_apart"),
-        )
+    mix = settled(class_mix(rows))
+    crowded = F.col("apart") > _half(most)
+    own = F.array_sort(F.collect_set("bucket"))
+    pairs = F.flatten(F.transform("own", lambda a, i: F.transform(
+        F.slice("own", i + 2, F.size("own")), lambda b: F.xxhash64(a, b)
+    )))
+    in_two = settled(
+        rows.join(mix.where(crowded).select("bucket"), "bucket")
+        .groupBy("doc_id", "class_id").agg(own.alias("own"))
+        .select("doc_id", "class_id", F.explode(pairs).alias("bucket"))
+    )
+    return meet_in_blocks(rows, mix.where(~crowded), most).unionByName(
+        meet_in_blocks(in_two, class_mix(in_two), most)
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("last_block") + 1)
-    apart = F.pmod(F.xxhash64("doc_id"), F.col("last_apart") + 1)
-    as_any = F.transform(F.sequence(F.lit(0), "last_apart"), lambda i: F.xxhash64("bucket", i.cast("long"), block))
-    as_apart = F.transform(F.sequence(F.lit(0), "last_block"), lambda i: F.xxhash64("bucket", apart, i.cast("long")))
-    met = F.when(F.col("class_id") == F.col("common"), as_any).otherwise(F.array_union(as_any, as_apart))
-    return rows.join(F.broadcast(common), "bucket").select("doc_id", "class_id", F.explode(met).alias("bucket"))
 
 
 def verified_links(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:

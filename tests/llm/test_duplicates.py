@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.fingerprints import likeness, sketch, syncmers, with_next
 from ridgeline.llm.line_dedup import drop_repeated_lines
-from ridgeline.llm.near_dedup import near_duplicate_classes
+from ridgeline.llm.near_dedup import near_duplicate_classes, parts_apart
 
 
 def words(seed, n):
@@ -90,6 +90,44 @@ def test_thousands_of_near_copies_are_one_class(spark, docs_of):
     assert classes.count() == 5000 and classes.select("class_id").distinct().count() == 1
 
 
+def classes_of_all_pairs(texts, least=0.8):
+    """Smallest index of each text's class, from the five-word runs of every pair of texts."""
+    runs = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    classes = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(runs[a] & runs[b]) >= least * len(runs[a] | runs[b]):
+                old, new = sorted((classes[a], classes[b]), reverse=True)
+                classes = [new if c == old else c for c in classes]
+    return classes
+
+
+def test_classes_match_all_pairs_also_in_crowded_buckets(spark, docs_of):
+    rng, passage, texts = random.Random(12), words(20, 120), []
+    for k in range(120):  # pages around one passage, every third with an edited copy
+        own = passage + words(100 + k, 60)
+        texts.append(" ".join(own))
+        if k % 3 == 0:
+            own[rng.randrange(180)] = "changed"
+            texts.append(" ".join(own))
+    rng.shuffle(texts)
+    expected = classes_of_all_pairs(texts)
+    assert len(set(expected)) == 120
+    for most in (1000, 20):
+        rows = near_duplicate_classes(docs_of(texts), bucket_rows=most).collect()
+        assert [c for _, c in sorted((r["doc_id"], r["class_id"]) for r in rows)] == expected
+
+
+def test_work_on_unlinked_texts_grows_with_their_number(spark):
+    def parts(n):
+        rng = random.Random(n)
+        rows = [(k, b) for k in range(n) for b in range(16) if rng.random() < 0.12]
+        large = spark.createDataFrame(rows, "doc_id long, bucket long")
+        return parts_apart(large, spark.createDataFrame([], "doc_id long, class_id long"), 200).count()
+
+    assert parts(8000) < 2.5 * parts(4000)
+
+
 def test_fingerprints_follow_shared_text(spark, docs_of):
     base = words(5, 400)
     texts = [" ".join(base), " ".join(base[:200] + words(6, 200)), " ".join(words(7, 400)), "", "one", None]
