@@ -11,9 +11,12 @@ Everything here is a Spark SQL expression or a DataFrame operation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.llm.texts import settled
 from ridgeline.sources.tables import table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,31 +55,54 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def path_templates(shapes: DataFrame, min_children: int, pages_a_child: float) -> DataFrame:
     """Give every (host, shape) its ``template`` with varying segments as ``*``.
 
-    ``shapes`` has host, shape and pages. A node's children vary if there are at least
-    ``min_children`` of them with fewer than ``pages_a_child`` pages each on average.
+    ``shapes`` has host, shape and pages. The tree is built from the root. A node's children
+    vary if there are at least ``min_children`` of them with fewer than ``pages_a_child`` pages
+    each on average; they become one branch, whose own children are then judged together. Other
+    branches move on to where they fork next, and a node of fewer than ``min_children`` shapes is
+    finished.
     """
-    nodes = shapes.select(
-        "host", "shape", "pages", F.split("shape", "/").alias("parts")
-    ).select("host", "shape", "pages", "parts", F.posexplode("parts").alias("depth", "part")).select(
-        "host", "shape", "pages", "depth", "part",
-        F.array_join(F.slice("parts", F.lit(1), F.col("depth")), "/").alias("parent"),
-    )
-    node = ["host", "depth", "parent"]
-    varying = (
-        nodes.groupBy(*node, "part").agg(F.sum("pages").alias("pages"))
-        .groupBy(*node).agg(F.count("*").alias("children"), F.sum("pages").alias("pages"))
-        .where((F.col("children") >= min_children)
-               & (F.col("pages") < pages_a_child * F.col("children")))
-        .select(*node, F.lit("*").alias("any"))
+    node = ["host", "done"]
+    open_ = shapes.select(
+        "host", "shape", "pages", F.array().cast("array<string>").alias("done"), F.split("shape", "/").alias("rest")
     )
-    part = F.struct("depth", F.coalesce("any", "part").alias("part"))
-    return (
-        nodes.join(varying, node, "left")
-        .groupBy("host", "shape", "pages").agg(F.array_sort(F.collect_list(part)).alias("parts"))
-        .select("host", "shape", F.array_join(F.col("parts.part"), "/").alias("template"))
+    finished = []
+    while True:
+        branches = open_.groupBy(*node, F.get("rest", F.lit(0)).alias("part")).agg(
+            F.count("*").alias("shapes"), F.sum("pages").alias("pages"),
+            F.min("rest").alias("low"), F.max("rest").alias("high"),
+        )
+        children = branches.groupBy(*node).agg(
+            F.count("*").alias("children"), F.sum("shapes").alias("shapes"), F.sum("pages").alias("pages")
+        )
+        varies = (F.col("children") >= min_children) & (F.col("pages") < pages_a_child * F.col("children"))
+        moves = branches.select(*node, "part", _common_start("low", "high").alias("common")).join(
+            children.select(*node, varies.alias("varies"), (F.col("shapes") < min_children).alias("last")), node
+        )
+        steps = F.when(F.col("last"), F.size("rest")).when(F.col("varies"), 1).otherwise(F.col("common"))
+        kept = F.when(F.col("varies"), F.array(F.lit("*"))).otherwise(F.slice("rest", F.lit(1), steps))
+        moved = settled(
+            open_.withColumn("part", F.get("rest", F.lit(0))).join(moves, [*node, "part"])
+            .select(
+                "host", "shape", "pages", F.concat("done", kept).alias("done"),
+                F.slice("rest", steps + 1, F.size("rest")).alias("rest"),
+            )
+        )
+        finished.append(moved.where(F.size("rest") == 0))
+        open_ = moved.where(F.size("rest") > 0)
+        if open_.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, finished).select(
+        "host", "shape", F.array_join("done", "/").alias("template")
     )
 
 
+def _common_start(low: str, high: str) -> Column:
+    """How many first segments the smallest and largest path of a branch share, and so all of it."""
+    same = F.zip_with(low, high, lambda a, b: a.eqNullSafe(b))
+    differs = F.array_position(same, False)
+    return F.when(differs > 0, differs - 1).otherwise(F.size(same)).cast("int")
+
+
 def template_verdicts(
     shapes: DataFrame,
     min_children: int = 8,
@@ -99,16 +125,20 @@ def template_verdicts(
     anywhere = branch.groupBy("template").agg(
         ((F.sum("blocked") + prior * rate) / (F.sum("labelled") + prior)).alias("expected")
     )
-    siblings = Window.partitionBy("host", F.regexp_replace("template", "[^/]*/?$", ""))
-    pooled = (F.sum("blocked").over(siblings) + 1) / (F.sum("labelled").over(siblings) + 2)
+    parent = F.regexp_replace("template", "[^/]*/?$", "").alias("parent")
+    siblings = branch.groupBy("host", parent).agg(
+        F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled")
+    )
+    pooled = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
     n = F.greatest("labelled", F.lit(1))
     differs = F.abs(F.col("blocked") / n - pooled) > z * F.sqrt(pooled * (1 - pooled) / n)
     own = (F.col("labelled") > 0) & differs
     judged = (
-        branch.select(
+        branch.select("*", parent).join(siblings, ["host", "parent"])
+        .select(
             "host", "template",
-            F.when(own, F.col("blocked")).otherwise(F.sum("blocked").over(siblings)).alias("blocked"),
-            F.when(own, F.col("labelled")).otherwise(F.sum("labelled").over(siblings)).alias("labelled"),
+            F.when(own, F.col("blocked")).otherwise(F.col("all_blocked")).alias("blocked"),
+            F.when(own, F.col("labelled")).otherwise(F.col("all_labelled")).alias("labelled"),
         )
         .join(anywhere, "template")
         .withColumn("purity", (F.col("blocked") + prior * F.col("expected")) / (F.col("labelled") + prior))
@@ -133,11 +163,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_i
     )
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None))
     ruled = split.withColumn("listed", by_rule)
-    shapes = ruled.groupBy("host", "shape").agg(
+    shapes = settled(ruled.groupBy("host", "shape").agg(
         F.count("*").alias("pages"),
         F.count_if(F.col("listed") == "block").alias("blocked"),
         F.count("listed").alias("labelled"),
-    )
+    ))
     return ruled.join(template_verdicts(shapes), ["host", "shape"], "left").select(
         id_column, "host", "path", "rule", F.coalesce("listed", "learned").alias("verdict")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.neighbours import nearest
 from ridgeline.llm.quality import describe, learn_quality, score_quality
-from ridgeline.llm.url_filter import RULES, judge_urls
+from ridgeline.llm.url_filter import RULES, judge_urls, path_templates
 
 
 def test_classifier_tells_prose_from_symbols(spark, docs_of):
@@ -45,6 +45,53 @@ def test_rules_fit_subdomains_and_the_longest_wins(spark):
     assert rows[7]["host"] == "" and all(r["verdict"] in ("allow", "block") for r in rows.values())
 
 
+def templates_by_recursion(paths, done=()):
+    """Template of each path (a tuple of segments still to judge -> pages), node by node."""
+    children = {}
+    for rest, pages in paths:
+        children.setdefault(rest[0], []).append((rest, pages))
+    varies = len(children) >= 8 and sum(n for _, n in paths) < 3 * len(children)
+    out = {}
+    for group in [paths] if varies else children.values():
+        step = "*" if varies else group[0][0][0]
+        for rest, _ in group:
+            if len(rest) == 1:
+                out.setdefault(rest, []).append((*done, step))
+        deeper = {}
+        for rest, pages in group:
+            if len(rest) > 1:
+                deeper.setdefault(rest[1:], []).append((rest, pages))
+        below = templates_by_recursion([(r, n) for r, g in deeper.items() for _, n in g], (*done, step)) if deeper else {}
+        for rest, found in below.items():
+            for whole, _ in deeper[rest]:
+                out.setdefault(whole, []).extend(found[:1])
+    return out
+
+
+def test_templates_generalise_every_varying_segment(spark):
+    rng = random.Random(6)
+    name = lambda: "".join(rng.choices("abcdefghij", k=5))
+    shapes = {("user", name(), name()): 1 for _ in range(300)}
+    shapes |= {("shop", rng.choice("xyz"), name(), "view", "full"): 2 for _ in range(60)}
+    shapes |= {("doc", "a", "b", "c", str(k)): 9 for k in range(20)}
+    shapes |= {(*["deep"] * 900, k): 5 for k in "pq"} | {("",): 4, ("user",): 2, ("user", ""): 1}
+    table = spark.createDataFrame(
+        [("h", "/".join(s), n) for s, n in shapes.items()], "host string, shape string, pages long")
+    got = {tuple(r["shape"].split("/")): r["template"] for r in path_templates(table, 8, 3.0).collect()}
+    assert got.keys() == shapes.keys()
+    assert {t for s, t in got.items() if s[0] == "user" and len(s) == 3} == {"user/*/*"}
+    expected = {s: t for s, (t, *_) in templates_by_recursion(list(shapes.items())).items()}
+    assert got == {s: "/".join(t) for s, t in expected.items()}
+
+
+def test_verdicts_of_odd_pages(spark):
+    urls = ["http://h.org/" + "x" * 100_000, "http://h.org/" + "a/" * 3000, None, "", "://", "http:///", "http://h.org/1"]
+    pages = spark.createDataFrame([(i % 7, u) for i, u in enumerate(urls * 2)], "page_id long, url string")
+    rows = judge_urls(pages, RULES).collect()
+    assert len(rows) == 14 and len(set(rows)) == 7 and all(r["verdict"] == "allow" for r in rows)
+    assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 16))
