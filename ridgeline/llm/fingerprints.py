@@ -88,6 +88,23 @@ def likeness(a: Column, b: Column, kept: int = ANCHORS_KEPT) -> Column:
     return F.when(F.size(both) == 0, 1.0).otherwise(shared / F.size(both))
 
 
+def anchor_steps(anchors: Column) -> Column:
+    """One hash for each anchor, of itself, the next anchor and the words between the two.
+
+    Steps of two texts agree where the same anchors stand at the same distance, wherever the
+    passage begins in either text. The last anchor's step leads to the text's end.
+    """
+    following = F.slice(anchors, 2, F.size(anchors))
+    step = F.zip_with(anchors, following, lambda a, b: F.hash(a["hash"], b["hash"], b["position"] - a["position"]))
+    return F.array_distinct(step)
+
+
+def matched_share(steps: Column, other: Column) -> Column:
+    """Share of a text's distinct ``steps`` that ``other`` has as well: how much of the text is
+    found there in place. A text without any step has all of them (1.0)."""
+    return F.when(F.size(steps) == 0, 1.0).otherwise(F.size(F.array_intersect(steps, other)) / F.size(steps))
+
+
 def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), ".")
 
@@ -103,7 +120,8 @@ def with_next(rows: DataFrame, key: str, columns: list[str], blocks: int) -> Dat
         key, F.array(*[F.lit(i / blocks) for i in range(1, blocks)]), F.lit(100 * blocks)
     )).first()[0]
     heads = [r[0] for r in (
-        rows.groupBy(_block(F.col(key), sorted(set(cuts or [])))).agg(F.min(key)).select(f"min({key})").collect()
+        rows.select(_block(F.col(key), sorted(set(cuts or []))).alias("block"), F.col(key).alias("key"))
+        .groupBy("block").agg(F.min("key").alias("head")).select("head").collect()
     )]
     heads = sorted(h for h in heads if h is not None)
     block = _block(F.col(key), heads[1:])
@@ -139,25 +157,30 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The edited copy ends in the start of the next document by id instead of its own second
     half. ``near_edited`` and ``near_next`` tell how alike the document's fingerprint is to
-    the copy's and to the next document's.
+    the copy's and to the next document's. ``kept_in_place`` is the share of the document that
+    the copy still holds, from all anchors and their distances instead of a sample. NULL texts
+    count as empty; an empty table gives no rows, and other columns are ignored.
     """
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = texts.withColumn("anchors", sketch(syncmers(F.col("text"))))
+    own = texts.withColumn("all", syncmers(F.col("text"))).select(
+        "doc_id", "text", sketch(F.col("all")).alias("anchors"), anchor_steps(F.col("all")).alias("steps")
+    )
     half = F.expr("length(text) div 2")
     edited = with_next(own, "doc_id", ["text", "anchors"], blocks).select(
-        "doc_id", "anchors", "next_anchors",
+        "doc_id", "anchors", "next_anchors", "steps",
         F.length("text").cast("long").alias("n_chars"),
         F.concat(
             F.substring("text", F.lit(1), F.length("text") - half),
             F.substring("next_text", F.lit(1), half),
         ).alias("edited"),
     )
-    return edited.withColumn("edited_anchors", sketch(syncmers(F.col("edited")))).select(
+    return edited.withColumn("all", syncmers(F.col("edited"))).withColumn("edited_anchors", sketch(F.col("all"))).select(
         "doc_id", "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("anchors")).alias("fingerprint"),
         as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
         likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
         likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"),
+        matched_share(F.col("steps"), anchor_steps(F.col("all"))).alias("kept_in_place"),
     )

@@ -1,10 +1,11 @@
 """Line runs, near duplicates and fingerprints on texts that the tests make up."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
-from ridgeline.llm.fingerprints import likeness, sketch, syncmers, with_next
+from ridgeline.llm.fingerprints import anchor_steps, document_fingerprints, likeness, matched_share, sketch, syncmers, with_next
 from ridgeline.llm.line_dedup import drop_repeated_lines
 from ridgeline.llm.near_dedup import near_duplicate_classes, parts_apart
 
@@ -137,3 +138,34 @@ def test_fingerprints_follow_shared_text(spark, docs_of):
     assert [got[i]["next_text"] for i in range(6)] == [t or "" for t in texts[1:] + texts[:1]]
     assert 0.15 < got[0]["near"] < 0.55 and got[1]["near"] < 0.1
     assert got[3]["near"] == 0.0 and len(got[4]["s"]) == 1 and got[5]["s"] == []
+
+
+def test_anchors_find_a_passage_at_another_place_of_long_texts(spark, docs_of):
+    passage = words(30, 300)
+    first, second = words(31, 15_000), words(32, 20_000)
+    texts = [
+        " ".join(first[:700] + passage + first[700:]), " ".join(second[:9000] + passage + second[9000:]),
+        " ".join(passage), " ".join(passage[150:] + passage[:150]), "",
+    ]
+    steps = docs_of(texts).select("doc_id", anchor_steps(syncmers(F.col("text"))).alias("steps"))
+    a, b = steps.alias("a"), steps.alias("b")
+    share = matched_share(F.col("a.steps"), F.col("b.steps"))
+    rows = a.join(b, F.lit(True)).select("a.doc_id", F.col("b.doc_id").alias("other"), share.alias("share")).collect()
+    found = {(r["doc_id"], r["other"]): r["share"] for r in rows}
+    assert found[2, 0] > 0.97 and found[2, 1] > 0.97 and 0.95 < found[2, 3] < 1
+    assert abs(found[0, 1] - 300 / 15_300) < 0.004 and found[2, 4] == 0 and found[4, 2] == 1
+
+
+def test_fingerprint_table_of_odd_and_no_documents(spark, docs_of, tmp_path):
+    texts = [None, "", "one", "same words " * 40, "same words " * 40, "x" * 200_000]
+    docs_of(texts).write.parquet(f"{tmp_path}/some/documents.parquet")
+    docs_of(texts).limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    rows = {r["doc_id"]: r for r in document_fingerprints(spark, f"{tmp_path}/some").collect()}
+    for i, text in enumerate(texts):
+        text, after = text or "", texts[(i + 1) % len(texts)] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert rows[i]["n_chars"] == len(text) and 0 <= rows[i]["kept_in_place"] <= 1
+    assert rows[3]["fingerprint"] == rows[4]["fingerprint"] and rows[3]["near_next"] == 1
+    assert document_fingerprints(spark, f"{tmp_path}/none").count() == 0
