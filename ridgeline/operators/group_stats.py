@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,3 +54,25 @@ def outcome_rate(df: DataFrame, key: str, outcome: str = "Survived") -> DataFram
         )
         .withColumn("rate", F.col("survivors") / F.col("passengers"))
     )
+
+
+def running_sums(rows: DataFrame, group: str, value: str, columns: list[str], ranges: int = 200) -> DataFrame:
+    """Add ``<column>_upto``: the column's sum over the group's rows with a ``value`` up to the own.
+
+    Each group's values are cut into ``ranges`` ranges of about as many rows, and a range's sum
+    goes in front of the next, so no task sorts a whole group. Values must be distinct within a
+    group and not NULL.
+    """
+    steps = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    cuts = rows.groupBy(group).agg(F.percentile_approx(value, steps, F.lit(10 * ranges)).alias("_cuts"))
+    placed = rows.join(cuts, group).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
+    ).drop("_cuts")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(group, "_range").agg(*[F.sum(c).alias(f"_{c}") for c in columns]).select(
+        group, "_range", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns]
+    )
+    upto = Window.partitionBy(group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.join(before, [group, "_range"]).select(
+        *rows.columns, *[(F.col(f"_{c}") + F.sum(c).over(upto)).alias(f"{c}_upto") for c in columns]
+    )

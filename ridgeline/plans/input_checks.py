@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.operators.group_stats import running_sums
 from ridgeline.plans.demand_features import latest_rows
 from ridgeline.plans.passenger_features import CATEGORICAL, with_rule_features
+from ridgeline.session import enable_checkpoints
 from ridgeline.sources.tables import (
     passengers,
     passengers_scoring,
@@ -39,38 +41,42 @@ def drift(train: DataFrame, score: DataFrame, numbers: list[str], texts: list[st
     numbers and the total variation distance of texts. The last two ignore NULLs and are NULL
     if either table has nothing else.
 
-    Rows are counted per distinct value first; everything else works on these counts.
+    Rows are counted per distinct value first; everything else works on these counts, which are
+    stored once.
     """
+    enable_checkpoints(train.sparkSession)
     counts = (
         _values(train, numbers, texts, True).unionByName(_values(score, numbers, texts, False))
         .groupBy("feature", "number", "text")
         .agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("score"))
+        .withColumn("known", F.col("number").isNotNull() | F.col("text").isNotNull())
+        .checkpoint()
     )
-    known = F.coalesce(F.col("number").isNotNull() | F.col("text").isNotNull(), F.lit(False))
-    feature = Window.partitionBy("feature")
-    upto = feature.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def share(table: str, window) -> Column:
-        in_window = F.col(table) if window is None else F.sum(F.when(known, F.col(table))).over(window)
-        return F.try_divide(in_window, F.sum(F.when(known, F.col(table))).over(feature))
-
-    shares = counts.select(
-        "*", known.alias("known"),
-        F.abs(share("train", upto) - share("score", upto)).alias("step"),
-        F.abs(share("train", None) - share("score", None)).alias("gap"),
+
+    def known(table: str) -> Column:
+        return F.sum(F.when(F.col("known"), F.col(table)).otherwise(0))
+
+    totals = counts.groupBy("feature").agg(
+        *[known(t).alias(f"all_{t}") for t in ("train", "score")],
+        *[F.try_divide(F.sum(t) - known(t), F.sum(t)).alias(f"{t}_null") for t in ("train", "score")],
     )
 
-    def null_share(table: str) -> Column:
-        return F.try_divide(F.sum(F.when(F.col("known"), 0).otherwise(F.col(table))), F.sum(table))
-
-    present = F.col("known") & F.col("gap").isNotNull()
-    new = F.when(present, F.when(F.col("train") == 0, F.col("score")).otherwise(0))
-    return shares.groupBy("feature").agg(
-        null_share("train").alias("train_null"),
-        null_share("score").alias("score_null"),
-        F.try_divide(F.sum(new), F.sum(F.when(present, F.col("score")))).alias("unseen"),
-        F.when(F.first("feature").isin(list(texts)), F.sum(F.when(present, F.col("gap"))) / 2)
-        .otherwise(F.max(F.when(present, F.col("step")))).alias("distance"),
+    def gap(suffix: str) -> Column:
+        shares = [F.try_divide(f"{t}{suffix}", f"all_{t}") for t in ("train", "score")]
+        return F.abs(shares[0] - shares[1])
+
+    def compared(values: DataFrame, distance: Column) -> DataFrame:
+        new = F.sum(F.when(F.col("train") == 0, F.col("score")).otherwise(0))
+        return values.join(totals, "feature").where("all_train > 0").groupBy("feature").agg(
+            F.try_divide(new, F.first("all_score")).alias("unseen"), distance.alias("distance")
+        )
+
+    ordered = running_sums(counts.where("number IS NOT NULL"), "feature", "number", ["train", "score"])
+    measures = compared(ordered, F.max(gap("_upto"))).unionByName(
+        compared(counts.where("text IS NOT NULL"), F.sum(gap("")) / 2)
+    )
+    return totals.join(measures, "feature", "left").select(
+        "feature", "train_null", "score_null", "unseen", "distance"
     )
 
 

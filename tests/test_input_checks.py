@@ -6,6 +6,8 @@ import csv
 import glob
 import math
 import os
+import random
+from bisect import bisect_right
 
 import pytest
 
@@ -34,6 +36,18 @@ def test_drift_by_hand(spark):
     assert got["kind"] == pytest.approx((0.25, 0.0, 0.5, (2 / 3 + 1 / 6 + 1 / 2) / 2))
 
 
+def test_drift_of_many_values_matches_a_full_comparison(spark):
+    rng = random.Random(5)
+    old = [round(rng.gauss(0, 40), 1) for _ in range(6000)] + [math.nan] * 3
+    new = [round(rng.gauss(9, 50), 1) for _ in range(4000)] + [math.inf, -math.inf]
+    tables = [spark.createDataFrame([(v,) for v in values], "x double") for values in (old, new)]
+    got = input_checks.drift(*tables, ["x"]).first()
+    ranks = [sorted(math.inf if math.isnan(v) else v for v in values) for values in (old, new)]
+    shares = [[bisect_right(r, v) / len(r) for v in {*old, *new} if v < math.inf] for r in ranks]
+    assert got["distance"] == pytest.approx(max(abs(a - b) for a, b in zip(*shares)))
+    assert got["unseen"] == pytest.approx(sum(v not in set(old) for v in new) / len(new))
+
+
 def test_drift_covers_every_input(spark, odd):
     got = input_checks.input_drift(spark, odd).toPandas()
     assert len(got) == 18 and not got.duplicated(["dataset", "feature"]).any()
