@@ -53,38 +53,57 @@ def picks_by_length(
 
     Every length first gives the same share of its documents; the largest remainders are
     rounded up until at most ``table`` words are left, and those are filled by a
-    bounded-knapsack table over the documents still free.
+    bounded-knapsack table over the documents still free. If words stay unfilled, half of the
+    documents taken are set free again and the table is filled anew, as long as it can hold
+    what is left. So the result is the best possible for budgets up to ``table`` words; for
+    larger ones, a few words may stay unfilled where lengths are few.
     """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
     exact = counts * (budget / total)
-    picks = np.floor(exact).astype(np.int64)
-    left = budget - int((picks * lengths).sum())
-    for i in np.argsort(picks - exact, kind="stable"):
-        if left <= table:
-            break
-        if lengths[i] <= left and picks[i] < counts[i]:
-            picks[i] += 1
-            left -= int(lengths[i])
+    kept = np.floor(exact).astype(np.int64)
+    best, unfilled = kept, budget + 1
+    while True:
+        picks = kept.copy()
+        left = budget - int((picks * lengths).sum())
+        for i in np.argsort(picks - exact, kind="stable"):
+            if left <= table:
+                break
+            if lengths[i] <= left and picks[i] < counts[i]:
+                picks[i] += 1
+                left -= int(lengths[i])
+        picks += knapsack(lengths, counts - picks, left)
+        short = budget - int((picks * lengths).sum())
+        if short < unfilled:
+            best, unfilled = picks, short
+        fewer = kept // 2
+        if not unfilled or not kept.any() or budget - int((fewer * lengths).sum()) > table:
+            return best
+        kept = fewer
+
+
+def knapsack(lengths: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
+    """How many of the ``free`` documents of each length fill ``budget`` words best."""
     items = []
-    for i in np.flatnonzero((lengths <= left) & (lengths > 0) & (picks < counts)):
-        free, n = min(int(counts[i] - picks[i]), left // int(lengths[i])), 1
-        while free > 0:
-            items.append((i, min(n, free)))
-            free -= n
+    for i in np.flatnonzero((lengths <= budget) & (lengths > 0) & (free > 0)):
+        some, n = min(int(free[i]), budget // int(lengths[i])), 1
+        while some > 0:
+            items.append((i, min(n, some)))
+            some -= n
             n *= 2
-    reached = np.zeros(left + 1, dtype=bool)
+    reached = np.zeros(budget + 1, dtype=bool)
     reached[0] = True
-    via = np.zeros(left + 1, dtype=np.int64)
+    via = np.zeros(budget + 1, dtype=np.int64)
     for k, (i, n) in enumerate(items):
         words = n * int(lengths[i])
-        if words <= left:
-            new = np.flatnonzero(reached[: left + 1 - words] & ~reached[words:]) + words
+        if words <= budget:
+            new = np.flatnonzero(reached[: budget + 1 - words] & ~reached[words:]) + words
             reached[new] = True
             via[new] = k
-        if reached[left]:
+        if reached[budget]:
             break
+    picks = np.zeros_like(free)
     at = int(np.flatnonzero(reached)[-1])
     while at:
         i, n = items[via[at]]
