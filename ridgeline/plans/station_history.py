@@ -12,22 +12,35 @@ from pyspark.sql import functions as F
 from ridgeline.plans.demand_features import STATION_HOUR, latest_rows
 from ridgeline.sources.tables import rental_hours, rental_hours_scoring
 
-HOUR_NUMBER = "unix_date(to_date(datetime)) * 24 + hour(datetime)"
 HISTORY_DAYS = 28
 
 
+def reporting_days(feed: DataFrame) -> DataFrame:
+    """One row for each station and day with rows in ``feed``: bit h of ``hours`` is set if it reported in hour h."""
+    return feed.groupBy("station_id", F.unix_date(F.to_date("datetime")).cast("long").alias("day")).agg(
+        F.expr("bit_or(shiftleft(1, hour(datetime)))").alias("hours")
+    )
+
+
 def reporting_runs(feed: DataFrame) -> DataFrame:
     """Unbroken runs of hours in which a station has rows in ``feed`` (station_id, datetime).
 
     Returns station_id, first_hour, last_hour, hours, and silent_hours: how long nothing came after
     the run, NULL after a station's last one. Any number of rows in an hour count once.
     """
-    hours = feed.select("station_id", F.expr(HOUR_NUMBER).cast("long").alias("hour"))
-    hours = hours.repartition("station_id").distinct()
-    # Along a run, the hour and its rank among the station's hours grow alike.
-    by_hour = Window.partitionBy("station_id").orderBy("hour")
-    runs = hours.withColumn("run", F.col("hour") - F.row_number().over(by_hour)).groupBy("station_id", "run").agg(
-        F.min("hour").alias("first"), F.max("hour").alias("last")
+    def hours_in(bits: str) -> F.Column:
+        return F.expr(f"filter(sequence(0, 23), h -> getbit({bits}, h) = 1)")
+
+    # Within a day, a stretch starts where the hour before is missing and ends where the next one is.
+    starts, ends = hours_in("hours & ~shiftleft(hours, 1)"), hours_in("hours & ~shiftright(hours, 1)")
+    stretches = reporting_days(feed).select(
+        "station_id", "day", F.inline(F.arrays_zip(starts, ends)).alias("first", "last")
+    ).select("station_id", *[(F.col("day") * 24 + F.col(c)).alias(c) for c in ("first", "last")])
+    # Along a run, the hour and the number of hours reported before it grow alike.
+    earlier = Window.partitionBy("station_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    reported = F.coalesce(F.sum(F.col("last") - F.col("first") + 1).over(earlier), F.lit(0))
+    runs = stretches.withColumn("run", F.col("first") - reported).groupBy("station_id", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
     )
     after = F.lead("first").over(Window.partitionBy("station_id").orderBy("first"))
 

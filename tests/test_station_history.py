@@ -26,6 +26,17 @@ def test_matches_reference_sql(spark, request, which, query, sql):
     assert_same_rows(query(spark, tables_dir), duck(tables_dir, sql))
 
 
+def test_outages_keep_one_row_for_a_station_and_day(spark):
+    # Made-up reports: hours 20 to 50 but for hour 30, each twice; 49 and 50 lie on the third day.
+    feed = spark.range(20, 51).where("id != 30").crossJoin(spark.range(2).select(F.lit(1).alias("station_id"))).select(
+        "station_id", F.expr("timestamp_ntz'2011-01-01' + make_dt_interval(0, cast(id as int), 59)").alias("datetime")
+    )
+    days = station_history.reporting_days(feed).orderBy("day").collect()
+    assert [bin(d.hours).count("1") for d in days] == [4, 23, 3]
+    runs = station_history.reporting_runs(feed).orderBy("first_hour").collect()
+    assert [(r.first_hour.hour, r.last_hour.hour, r.hours, r.silent_hours) for r in runs] == [(20, 5, 10, 1), (7, 2, 20, None)]
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_weather_gaps_take_the_last_reading_of_the_system(spark, request, which):
     tables_dir = request.getfixturevalue(which)
