@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.plans.demand_features import rental_hours_latest
-from ridgeline.session import run_concurrently
+from ridgeline.session import cache_for_training, run_concurrently
 
 GROUP_COUNTS = range(2, 9)
 
@@ -65,7 +65,9 @@ def group_profiles(profiles: DataFrame, counts: range = GROUP_COUNTS, seed: int
     and silhouette. Equal profiles share a group; if all are equal there is one.
     """
     spark = profiles.sparkSession
-    data = profiles.withColumn("features", array_to_vector("profile")).persist()
+    # Every step of every fit passes over the profiles, so they lie in few partitions.
+    kept = cache_for_training(profiles)
+    data = kept.withColumn("features", array_to_vector("profile"))
     try:
         distinct = data.select("profile").distinct().limit(max(counts)).count()
 
@@ -92,7 +94,7 @@ def group_profiles(profiles: DataFrame, counts: range = GROUP_COUNTS, seed: int
         numbers = sizes.withColumn("station_group", F.row_number().over(Window.orderBy(F.desc("size"), "least")))
         return best.join(F.broadcast(numbers), "group").select("station_id", "station_group", "silhouette")
     finally:
-        data.unpersist()
+        kept.unpersist()
 
 
 def station_profile_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

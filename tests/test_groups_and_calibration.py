@@ -40,6 +40,22 @@ def test_groups_are_stable_and_silhouettes_right(spark, request, which):
     assert 2 <= len(sizes) <= 8 and (np.diff(sizes) <= 0).all()
 
 
+def test_fits_pass_over_few_partitions(spark):
+    # Made-up profiles: 60 stations with a peak at one of three hours, dealt over 50 partitions.
+    rows = [(i, [0.5 if h == i % 3 * 8 else 0.5 / 23 + i * h * 1e-6 for h in range(24)]) for i in range(60)]
+    profiles = spark.createDataFrame(rows, "station_id bigint, profile array<double>").repartition(50)
+    context = spark.sparkContext
+    context.setJobGroup("station-groups", "fits of station groups")
+    try:
+        assert sg.group_profiles(profiles).select("station_group").distinct().count() == 3
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    told = context.statusTracker()
+    stages = {s for j in told.getJobIdsForGroup("station-groups") for s in told.getJobInfo(j).stageIds}
+    wide = [s for s in stages if (info := told.getStageInfo(s)) and info.numCompletedTasks >= 50]
+    assert len(stages) > 20 and len(wide) <= 3
+
+
 def test_groups_of_equal_and_few_profiles(spark):
     # Made-up stations: one kind of day, then two kinds, then none at all.
     day, night = [1 / 24] * 24, [1.0] + [0.0] * 23
